@@ -47,7 +47,7 @@ def iso_text_at_offset(ts, offset_hours: int = preset.LOCAL_OFFSET_HOURS) -> Col
     The six-digit fraction appears only when it is non-zero. NULL stays NULL.
     """
     c = _col(ts)
-    shifted = F.timestampadd("HOUR", F.lit(offset_hours), c)
+    shifted = F.timestamp_add("HOUR", F.lit(offset_hours), c)
     body = F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss")
     return F.concat(body, _fraction_suffix(c), F.lit(_fixed_offset_text(offset_hours)))
 
@@ -106,4 +106,4 @@ def day_period(
 
 def local_date(ts, offset_hours: int = preset.LOCAL_OFFSET_HOURS) -> Column:
     """Calendar date of an instant at a fixed UTC offset."""
-    return F.to_date(F.timestampadd("HOUR", F.lit(offset_hours), _col(ts)))
+    return F.to_date(F.timestamp_add("HOUR", F.lit(offset_hours), _col(ts)))

@@ -54,8 +54,11 @@ def staging_pings(raw: DataFrame, allow_fraction: bool = False) -> DataFrame:
     return raw.select(*[e.alias(c) for c, e in staging_columns(allow_fraction).items()])
 
 
-def enrich(df: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Add validity flag, delay, total capacity, speed band, calendar fields and period."""
+def enrich(df: DataFrame, tz: str = "UTC", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add validity flag, delay, total capacity, speed band, calendar fields and period.
+
+    Returns the silver columns in order, plus any ``keep`` columns.
+    """
     cal = calendar_parts("timestamp_gps", tz=tz)
     derived = {
         "coordenadas_validas": flag_bbox("latitude", "longitude"),
@@ -65,7 +68,8 @@ def enrich(df: DataFrame, tz: str = "UTC") -> DataFrame:
         **cal,
         "periodo_dia": day_period("timestamp_gps", tz=tz),
     }
-    return df.select(*[(derived[c].alias(c) if c in derived else F.col(c)) for c in preset.SILVER_COLUMNS])
+    silver = [(derived[c].alias(c) if c in derived else F.col(c)) for c in preset.SILVER_COLUMNS]
+    return df.select(*silver, *keep)
 
 
 def trusted_pings(staging: DataFrame, tz: str = "UTC") -> DataFrame:
