@@ -190,3 +190,88 @@ def feed_to_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     silver_back = spark.read.parquet(f"{root}/silver").select(*preset.SILVER_COLUMNS)
     gold = layers.service_metrics(silver_back)
     return upsert_gold(spark, gold, f"{root}/gold")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables, used by the test-suite as independent
+# statements of what each job returns.
+
+_POLLS_SQL = """
+WITH polls AS (SELECT * FROM feed_polls QUALIFY row_number() OVER (PARTITION BY poll_id ORDER BY poll_id) = 1),
+parsed AS (
+  SELECT feed_id, poll_id, captured_at, error,
+         CASE WHEN body IS NOT NULL AND json_valid(body) THEN CAST(body AS JSON) END AS j
+  FROM polls),
+arrays AS (
+  SELECT *, CASE WHEN json_type(j) = 'ARRAY' THEN j
+                 WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.veiculos') = 'ARRAY' THEN json_extract(j, '$.veiculos')
+            END AS a
+  FROM parsed),
+classified AS (
+  SELECT feed_id, poll_id, captured_at, error, a,
+    CASE WHEN error IS NOT NULL THEN 'fetch_error'
+         WHEN j IS NULL THEN 'bad_json'
+         WHEN a IS NULL OR json_array_length(a) = 0 THEN 'no_records'
+         WHEN NOT list_bool_or(list_transform(CAST(a AS JSON[]), lambda r: coalesce(json_exists(r, '$.codigo'), false)))
+           THEN 'no_id'
+         WHEN NOT list_bool_or(list_transform(CAST(a AS JSON[]), lambda r: coalesce(json_exists(r, '$.dataHora'), false)))
+           THEN 'no_time'
+    END AS reason
+  FROM arrays),
+records AS (
+  SELECT feed_id, poll_id, captured_at, reason,
+         unnest(CAST(a AS JSON[])) AS rec, unnest(range(CAST(json_array_length(a) AS BIGINT))) AS pos
+  FROM classified WHERE error IS NULL AND a IS NOT NULL)
+"""
+
+
+def _num_sql(key: str, type_name: str) -> str:
+    return (
+        f"CASE WHEN json_type(rec, '$.{key}') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'VARCHAR') "
+        f"THEN TRY_CAST(rec ->> '{key}' AS {type_name}) END"
+    )
+
+
+_MAPPED_SQL = (
+    "mapped AS (SELECT feed_id, poll_id, captured_at, reason, CAST(pos AS BIGINT) AS pos, "
+    "rec ->> 'codigo' AS id_veiculo, rec ->> 'linha' AS linha, "
+    + f"{_num_sql('latitude', 'DOUBLE')} AS latitude, {_num_sql('longitude', 'DOUBLE')} AS longitude, "
+    + f"timezone('UTC', epoch_ms({_num_sql('dataHora', 'BIGINT')})) AS timestamp_gps, "
+    + f"{_num_sql('velocidade', 'DOUBLE')} AS velocidade, rec ->> 'sentido' AS sentido, "
+    + "rec ->> 'trajeto' AS vista, rec ->> 'placa' AS placa, "
+    + f"{_num_sql('direcao', 'DOUBLE')} AS direcao, {_num_sql('ignicao', 'BIGINT')} AS ignicao, "
+    + f"{_num_sql('hodometro', 'DOUBLE')} AS hodometro, "
+    + f"{_num_sql('capacidadePeVeiculo', 'BIGINT')} AS capacidade_pe, "
+    + f"{_num_sql('capacidadeSentadoVeiculo', 'BIGINT')} AS capacidade_sentado, "
+    + f"{_num_sql('id_migracao_trajeto', 'BIGINT')} AS id_migracao_trajeto "
+    + "FROM records)"
+)
+
+
+def _feed_sql(select: str) -> str:
+    return f"{_POLLS_SQL}, {_MAPPED_SQL}\n{select}"
+
+
+READ_SNAPSHOTS_SQL = _feed_sql(
+    "SELECT feed_id, poll_id, captured_at, CASE WHEN error IS NOT NULL THEN 'fetch_error' "
+    "WHEN reason = 'bad_json' THEN 'bad_json' ELSE 'ok' END AS status, error FROM classified"
+)
+DROP_FAILED_SNAPSHOTS_SQL = _feed_sql(
+    "SELECT feed_id, poll_id, captured_at, reason IS NULL AS good, reason FROM classified"
+)
+EXPLODE_SNAPSHOT_SQL = _feed_sql(
+    "SELECT poll_id, CAST(pos AS BIGINT) AS pos, rec ->> 'codigo' AS codigo, "
+    "TRY_CAST(rec ->> 'dataHora' AS BIGINT) AS data_hora FROM records"
+)
+MAP_FIELDS_SQL = _feed_sql(
+    "SELECT poll_id, pos, id_veiculo, linha, latitude, longitude, timestamp_gps, velocidade, sentido, vista, "
+    "placa, direcao, ignicao, hodometro, capacidade_pe, capacidade_sentado, id_migracao_trajeto FROM mapped"
+)
+STAMP_CAPTURE_SQL = _feed_sql("SELECT poll_id, CAST(pos AS BIGINT) AS pos, captured_at AS timestamp_captura FROM records")
+UNION_SNAPSHOTS_SQL = _feed_sql(
+    "SELECT feed_id, poll_id, pos, id_veiculo, timestamp_gps, velocidade FROM mapped WHERE reason IS NULL"
+)
+DEDUP_FIRST_IN_SNAPSHOT_SQL = _feed_sql(
+    "SELECT poll_id, pos, id_veiculo, timestamp_gps, velocidade FROM mapped WHERE reason IS NULL "
+    "QUALIFY row_number() OVER (PARTITION BY poll_id, id_veiculo, timestamp_gps ORDER BY pos) = 1"
+)

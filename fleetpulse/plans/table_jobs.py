@@ -186,3 +186,43 @@ def backfill_day_job(spark: SparkSession, folder: str) -> DataFrame:
     return table.select(
         "data", "linha", "periodo_dia", "qtd_veiculos", "total_registros", "velocidade_media", "etl_update_date"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_L = layers.with_layers_sql
+
+SCAN_DAY_SQL = (
+    "SELECT run_id, 'staging/' || strftime(CAST(timezone('UTC', run_started_at) - INTERVAL 3 HOUR AS DATE), "
+    "'%Y/%m/%d') || '/' AS folder FROM refresh_runs"
+)
+DAY_SCAN_REFRESH_SQL = (
+    "WITH runs AS (SELECT run_id, CAST(timezone('UTC', run_started_at) - INTERVAL 3 HOUR AS DATE) AS scan_date "
+    "FROM refresh_runs), landed AS (SELECT TRY_CAST(strptime(regexp_extract(arquivo, "
+    "'^[^/]*/([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), '%Y/%m/%d') AS DATE) AS scan_date, arquivo FROM landed_pings), "
+    "per_day AS (SELECT scan_date, count(DISTINCT arquivo) AS files, count(*) AS pings FROM landed "
+    "GROUP BY scan_date) SELECT run_id, runs.scan_date, CAST(coalesce(files, 0) AS BIGINT) AS files, "
+    "CAST(coalesce(pings, 0) AS BIGINT) AS pings FROM runs LEFT JOIN per_day USING (scan_date)"
+)
+NEWER_THAN_TARGET_SQL = _L(
+    "SELECT data, linha, periodo_dia, total_registros, etl_update_date FROM gold "
+    "WHERE etl_update_date > (SELECT max(etl_update_date) FROM metrics_target) "
+    "OR (SELECT max(etl_update_date) FROM metrics_target) IS NULL"
+)
+UPSERT_BY_KEY_SQL = _L(
+    "SELECT * FROM metrics_target t WHERE NOT EXISTS (SELECT 1 FROM gold u WHERE u.data = t.data "
+    "AND u.linha IS NOT DISTINCT FROM t.linha AND u.periodo_dia = t.periodo_dia) UNION ALL SELECT * FROM gold"
+)
+INCREMENTAL_METRICS_MERGE_SQL = _L(
+    "SELECT * FROM metrics_target t WHERE NOT EXISTS (SELECT 1 FROM gold u WHERE u.data = t.data "
+    "AND u.linha IS NOT DISTINCT FROM t.linha AND u.periodo_dia = t.periodo_dia "
+    "AND u.etl_update_date > (SELECT max(etl_update_date) FROM metrics_target)) "
+    "UNION ALL SELECT * FROM gold WHERE etl_update_date > (SELECT max(etl_update_date) FROM metrics_target)"
+)
+REFRESH_TOUCHED_DATES_SQL = _L(
+    "SELECT * FROM metrics_target WHERE data NOT IN (SELECT DISTINCT data_gps FROM silver) "
+    "UNION ALL SELECT * FROM gold"
+)
+WRITE_PARTITIONED_SQL = _L("SELECT data_gps, count(*) AS pings FROM silver GROUP BY data_gps")
+MATERIALIZE_TABLE_SQL = _L("SELECT * FROM silver")
+WRITE_LANDING_CSV_SQL = "SELECT * FROM landed_pings"
