@@ -7,6 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import table_path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by a single task, which
+    then does all of the parsing alone. Below the default parallelism the rows are
+    redistributed round-robin (a cheap shuffle of a small input); a large input
+    already has many splits and is left untouched, so this never adds a shuffle at
+    scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
     return spark.read.parquet(table_path(folder, name))
@@ -14,17 +27,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def landed_pings(spark: SparkSession, folder: str) -> DataFrame:
     """Landed ping rows: ``arquivo`` plus the 16 text columns."""
-    return read_table(spark, folder, "landed_pings")
+    return spread(read_table(spark, folder, "landed_pings"))
 
 
 def feed_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Raw feed polls: one row per delivered poll response."""
-    return read_table(spark, folder, "feed_polls")
+    return spread(read_table(spark, folder, "feed_polls"))
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Whole landed CSV files: path, landing time and text."""
-    return read_table(spark, folder, "landed_files")
+    return spread(read_table(spark, folder, "landed_files"))
 
 
 def metrics_target(spark: SparkSession, folder: str) -> DataFrame:
