@@ -226,3 +226,17 @@ REFRESH_TOUCHED_DATES_SQL = _L(
 WRITE_PARTITIONED_SQL = _L("SELECT data_gps, count(*) AS pings FROM silver GROUP BY data_gps")
 MATERIALIZE_TABLE_SQL = _L("SELECT * FROM silver")
 WRITE_LANDING_CSV_SQL = "SELECT * FROM landed_pings"
+
+
+def capture_delay_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the reporting-delay model and list, per vehicle, held-out observed vs expected delay."""
+    from .delay_model import delay_features, fit_and_flag
+
+    prepare(spark)
+    features = delay_features(tables.landed_pings(spark, folder))
+    staged = scratch_path(spark, "delay-features")
+    features.write.mode("overwrite").parquet(staged)
+    flagged, scores = fit_and_flag(spark.read.parquet(staged))
+    return flagged.withColumn("model_rmse", F.lit(scores["rmse"])).withColumn(
+        "baseline_rmse", F.lit(scores["baseline_rmse"])
+    )
