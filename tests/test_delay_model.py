@@ -16,7 +16,7 @@ def test_held_out_accuracy_on_rows_with_a_late_tracker(spark):
         delay = 3600 + (i * 37) % 600 if vid == "T9" else 10 + (i * 13) % 50
         ts = dt.datetime(2026, 5, 4) + dt.timedelta(seconds=61 * i)
         rows.append((vid, ts, str(10 + i % 3), f"c00{i % 2}", float(ts.hour), float(ts.isoweekday() % 7 + 1), 1.0,
-                     "lento", math.log1p(delay), i % 5 == 0))
+                     "lento", math.log1p(delay), (i // 10) % 5 == 0))
     schema = ("id_veiculo string, timestamp_gps timestamp, line string, collector string, hour double, "
               "weekday double, ignition double, band string, label double, held_out boolean")
     flagged, scores = fit_and_flag(spark.createDataFrame(rows, schema))
