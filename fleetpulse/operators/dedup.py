@@ -62,13 +62,15 @@ def dedup_latest(
 ) -> DataFrame:
     """Keep, for each key, the copy with the greatest ``order_by``; NULL ranks last.
 
-    Copies tied on ``order_by`` are resolved by ``tie_break`` columns, or by a
-    fingerprint of the whole row, so the result does not depend on partitioning.
+    Copies tied on ``order_by`` are resolved by ``tie_break`` columns in ascending
+    order (NULL last). The default is the staging columns present in ``df``: every
+    other silver column is derived from them, so staging rows and silver rows
+    resolve ties the same way, and the result never depends on partitioning. The
+    extra sort keys are only compared between tied copies.
     """
     if tie_break is None:
-        tie = [row_fingerprint(df).desc()]
-    else:
-        tie = [F.col(c).asc_nulls_last() for c in tie_break]
+        tie_break = [c for c in preset.STAGING_COLUMNS if c in df.columns and c not in keys and c != order_by]
+    tie = [F.col(c).asc_nulls_last() for c in tie_break]
     return keep_first(df, list(keys), [F.col(order_by).desc_nulls_last(), *tie])
 
 

@@ -154,6 +154,10 @@ def _staging_select_sql() -> str:
 STAGING_SQL = _staging_select_sql()
 
 _UTC = "timezone('UTC', timestamp_gps)"
+# Copies tied on capture time: ascending staging columns, NULL last.
+_TIE_BREAK_SQL = ", ".join(
+    f"{c} ASC NULLS LAST" for c in preset.STAGING_COLUMNS if c not in ("id_veiculo", "timestamp_gps", "etl_update_date")
+)
 
 SILVER_SQL = f"""
 SELECT id_veiculo, linha, placa, latitude, longitude, velocidade, direcao, sentido, vista,
@@ -180,7 +184,8 @@ SELECT id_veiculo, linha, placa, latitude, longitude, velocidade, direcao, senti
   etl_update_date
 FROM staging
 WHERE id_veiculo IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND timestamp_gps IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY id_veiculo, timestamp_gps ORDER BY etl_update_date DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (PARTITION BY id_veiculo, timestamp_gps ORDER BY etl_update_date DESC NULLS LAST,
+  {_TIE_BREAK_SQL}) = 1
 """
 
 
