@@ -6,19 +6,28 @@ to a buffer; buffered polls captured more than ``max_age`` before it are evicted
 batch stamped with the earliest capture time and the buffer empties. Polls left
 at the end are pending.
 
-This is a sequential rule, but only within a *session*: when two consecutive polls
-of a feed are more than ``max_age`` apart, the later one evicts everything before
-it, so the state resets. Spark computes the sessions with a window over poll
-metadata (no bodies), and the rule runs per (feed, session) in an Arrow-batched
-``applyInPandas`` on one small row per poll. The same step function drives the
-streaming version, where the buffer lives in the state store.
+The rule is sequential, but its state is tiny: the buffer is always the last
+``k < size`` polls seen. So a feed's timeline is cut into fixed chunks (at least
+``max_age`` long) and scanned in parallel, like a parallel prefix over a small
+automaton:
+
+1. every chunk is simulated once per possible entry state ``k`` (the last ``k``
+   polls before the chunk, which can only be polls of the previous ``max_age``
+   seconds: older ones are evicted by the chunk's first poll), giving a
+   transition table of ``size`` rows per chunk;
+2. per feed, the transition tables are composed in chunk order (one small row per
+   chunk and state), which fixes each chunk's true entry state;
+3. every chunk is simulated again from its true entry state to emit decisions.
+
+Every group is bounded by the chunk length, never by the size of a feed, so one
+feed holding a large share of all polls is still spread over many tasks. Python
+only sees one small metadata row per poll, in Arrow batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +41,13 @@ PENDING = "pending"
 ASSIGNMENT_SCHEMA = (
     "feed_id string, poll_id bigint, t_us bigint, status string, batch_start_us bigint, evicted_at_us bigint"
 )
+CHUNK_SECONDS = 3600
+TRANSITION_SCHEMA = "feed_id string, chunk bigint, state bigint, exit_state bigint, first_t_us bigint"
+ENTRY_SCHEMA = "feed_id string, chunk bigint, entry_state bigint, next_first_t_us bigint"
+DECISION_SCHEMA = (
+    "feed_id string, poll_id bigint, t_us bigint, status string, batch_start_us bigint, evicted_at_us bigint, "
+    "priority int"
+)
 
 
 def run_buffer(
@@ -86,7 +102,7 @@ def _assign_session(pdf: pd.DataFrame, size: int, max_age_us: int | None) -> pd.
     return out[["feed_id", "poll_id", "t_us", "status", "batch_start_us", "evicted_at_us"]]
 
 
-def assign_batches(
+def assign_batches_by_session(
     polls: DataFrame,
     size: int = preset.BATCH_SIZE,
     max_age_seconds: int | None = preset.BATCH_MAX_AGE_SECONDS,
@@ -94,10 +110,10 @@ def assign_batches(
     poll: str = "poll_id",
     captured: str = "captured_at",
 ) -> DataFrame:
-    """Status of every good poll: batched (with ``batch_start``), evicted (with ``evicted_at``) or pending.
+    """Batch statuses computed per (feed, session), where a session ends at a gap over ``max_age``.
 
-    ``polls`` must hold one row per good poll. Output columns: ``feed_id, poll_id,
-    captured_at, status, batch_start, evicted_at``.
+    Used when there is no age limit (the whole feed is then one session); see
+    :func:`assign_batches` for the chunked scan.
     """
     max_age_us = None if max_age_seconds is None else int(max_age_seconds) * 1_000_000
     meta = polls.select(
@@ -133,58 +149,128 @@ def assign_batches(
     )
 
 
-def stream_step(
-    key: tuple,
-    batches: Iterator[pd.DataFrame],
-    state,
-    size: int = preset.BATCH_SIZE,
-    max_age_us: int | None = preset.BATCH_MAX_AGE_SECONDS * 1_000_000,
-) -> Iterator[pd.DataFrame]:
-    """State function for ``applyInPandasWithState``: one feed's buffer across micro-batches.
-
-    The state keeps every poll of the feed that is not yet decided plus the recent
-    decided tail needed to re-run the rule when a poll arrives out of order: all
-    polls since the last session start. Each call re-runs the session from its
-    start over stored plus new polls and emits the (re)decided statuses; the sink
-    keeps the latest status per poll.
-    """
-    feed_id = key[0]
-    stored = pd.DataFrame(columns=["poll_id", "t_us"])
-    if state.exists:
-        (ids, times) = state.get
-        stored = pd.DataFrame({"poll_id": list(ids), "t_us": list(times)})
-    new = [b[["poll_id", "t_us"]] for b in batches]
-    frames = [f for f in [stored, *new] if len(f)]
-    allp = pd.concat(frames, ignore_index=True) if frames else stored
-    allp = allp.astype({"poll_id": "int64", "t_us": "int64"}).drop_duplicates("poll_id")
-    allp = allp.sort_values(["t_us", "poll_id"], kind="mergesort").reset_index(drop=True)
-    t = allp["t_us"].to_numpy()
-    # Sessions: a gap over max_age resets the buffer.
-    if max_age_us is None or len(t) == 0:
-        session = np.zeros(len(t), dtype=np.int64)
-    else:
-        gaps = np.concatenate([[True], np.diff(t) > max_age_us])
-        session = np.cumsum(gaps) - 1
+def _simulate(ctx: pd.DataFrame, own: pd.DataFrame, state: int, size: int, max_age_us: int):
+    k = min(state, len(ctx))
+    buffer = list(zip(ctx["poll_id"].tolist()[len(ctx) - k:], ctx["t_us"].tolist()[len(ctx) - k:])) if k else []
+    return run_buffer(own["poll_id"].to_numpy(), own["t_us"].to_numpy(), size, max_age_us, buffer=buffer)
+
+
+def _split(pdf: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    pdf = pdf.sort_values(["t_us", "poll_id"], kind="mergesort")
+    return pdf[pdf["is_context"]], pdf[~pdf["is_context"]]
+
+
+def _transitions(pdf: pd.DataFrame, size: int, max_age_us: int) -> pd.DataFrame:
+    ctx, own = _split(pdf)
+    if own.empty:
+        return pd.DataFrame(columns=["feed_id", "chunk", "state", "exit_state", "first_t_us"])
+    rows, seen = [], {}
+    for state in range(size):
+        k = min(state, len(ctx))
+        if k not in seen:
+            seen[k] = len(_simulate(ctx, own, k, size, max_age_us)[1])
+        rows.append((state, seen[k]))
+    out = pd.DataFrame(rows, columns=["state", "exit_state"])
+    out["feed_id"] = pdf["feed_id"].iloc[0]
+    out["chunk"] = int(pdf["chunk"].iloc[0])
+    out["first_t_us"] = int(own["t_us"].iloc[0])
+    return out[["feed_id", "chunk", "state", "exit_state", "first_t_us"]]
+
+
+def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
+    table = {(int(c), int(s)): int(e) for c, s, e in zip(pdf["chunk"], pdf["state"], pdf["exit_state"])}
+    firsts = pdf.drop_duplicates("chunk").sort_values("chunk")
+    chunks = firsts["chunk"].astype("int64").tolist()
+    first_t = firsts["first_t_us"].astype("int64").tolist()
+    rows, state = [], 0
+    for i, c in enumerate(chunks):
+        nxt = first_t[i + 1] if i + 1 < len(chunks) else None
+        rows.append((c, state, nxt))
+        state = table[(c, state)]
+    out = pd.DataFrame(rows, columns=["chunk", "entry_state", "next_first_t_us"])
+    out["feed_id"] = pdf["feed_id"].iloc[0]
+    out["next_first_t_us"] = out["next_first_t_us"].astype("Int64")
+    return out[["feed_id", "chunk", "entry_state", "next_first_t_us"]]
+
+
+def _decide(pdf: pd.DataFrame, size: int, max_age_us: int) -> pd.DataFrame:
+    ctx, own = _split(pdf)
+    cols = ["feed_id", "poll_id", "t_us", "status", "batch_start_us", "evicted_at_us", "priority"]
+    if own.empty:
+        return pd.DataFrame(columns=cols)
+    state = int(pdf["entry_state"].iloc[0])
+    nxt = pdf["next_first_t_us"].iloc[0]
+    decided, left = _simulate(ctx, own, state, size, max_age_us)
+    context_ids = set(ctx["poll_id"].tolist())
     rows = []
-    for s in np.unique(session):
-        part = allp[session == s]
-        decided, left = run_buffer(part["poll_id"].to_numpy(), part["t_us"].to_numpy(), size, max_age_us)
-        nxt = allp["t_us"][session > s]
-        for pid, _ in left:
-            if len(nxt):
-                decided.append((pid, EVICTED, None, int(nxt.iloc[0])))
-            else:
-                decided.append((pid, PENDING, None, None))
-        rows.extend(decided)
-    # Keep only the last session in state: earlier sessions can no longer change
-    # unless a poll arrives inside them, and then it is merged with what is kept.
-    last = session.max() if len(session) else 0
-    keep = allp[session == last] if len(session) else allp
-    state.update((keep["poll_id"].tolist(), keep["t_us"].tolist()))
-    out = pd.DataFrame(rows, columns=["poll_id", "status", "batch_start_us", "evicted_at_us"])
-    out["feed_id"] = feed_id
-    times = allp.set_index("poll_id")["t_us"]
-    out["t_us"] = times.loc[out["poll_id"]].to_numpy() if len(out) else pd.Series(dtype="int64")
+    for pid, status, start, evicted in decided:
+        rows.append((pid, status, start, evicted, 2 if pid in context_ids else 3))
+    for pid, _ in left:
+        # Still buffered at the chunk end: the next poll comes after this chunk and is
+        # more than max_age later, so it evicts the poll; with no next poll it is pending.
+        fallback = (PENDING, None, None) if pd.isna(nxt) else (EVICTED, None, int(nxt))
+        rows.append((pid, *fallback, 1 if pid in context_ids else 0))
+    out = pd.DataFrame(rows, columns=["poll_id", "status", "batch_start_us", "evicted_at_us", "priority"])
+    times = pdf.drop_duplicates("poll_id").set_index("poll_id")["t_us"]
+    out["t_us"] = times.loc[out["poll_id"]].to_numpy()
+    out["feed_id"] = pdf["feed_id"].iloc[0]
     out["batch_start_us"] = out["batch_start_us"].astype("Int64")
     out["evicted_at_us"] = out["evicted_at_us"].astype("Int64")
-    yield out[["feed_id", "poll_id", "t_us", "status", "batch_start_us", "evicted_at_us"]]
+    return out[cols]
+
+
+def assign_batches(
+    polls: DataFrame,
+    size: int = preset.BATCH_SIZE,
+    max_age_seconds: int | None = preset.BATCH_MAX_AGE_SECONDS,
+    feed: str = "feed_id",
+    poll: str = "poll_id",
+    captured: str = "captured_at",
+    chunk_seconds: int = CHUNK_SECONDS,
+) -> DataFrame:
+    """Status of every good poll: batched (with ``batch_start``), evicted (with ``evicted_at``) or pending.
+
+    ``polls`` must hold one row per good poll. Output columns: ``feed_id, poll_id,
+    captured_at, status, batch_start, evicted_at``.
+    """
+    if max_age_seconds is None:
+        return assign_batches_by_session(polls, size, None, feed, poll, captured)
+    max_age_us = int(max_age_seconds) * 1_000_000
+    chunk_us = max(int(chunk_seconds), int(max_age_seconds)) * 1_000_000
+    meta = polls.select(
+        F.col(feed).alias("feed_id"), F.col(poll).alias("poll_id"), F.unix_micros(F.col(captured)).alias("t_us")
+    )
+    own_chunk = F.floor(F.col("t_us") / F.lit(chunk_us)).cast("bigint")
+    # A poll within max_age of the next chunk's start is also context of that chunk.
+    in_next = (own_chunk + 1) * F.lit(chunk_us) - F.col("t_us") <= F.lit(max_age_us)
+    roles = F.array(
+        F.struct(own_chunk.alias("chunk"), F.lit(False).alias("is_context")),
+        F.when(in_next, F.struct((own_chunk + 1).alias("chunk"), F.lit(True).alias("is_context"))),
+    )
+    exploded = (
+        meta.select("*", F.explode(roles).alias("role"))
+        .filter(F.col("role").isNotNull())
+        .select("feed_id", "poll_id", "t_us", "role.chunk", "role.is_context")
+    )
+
+    def transitions(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _transitions(pdf, size, max_age_us)
+
+    def decide(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _decide(pdf, size, max_age_us)
+
+    table = exploded.groupBy("feed_id", "chunk").applyInPandas(transitions, TRANSITION_SCHEMA)
+    entries = table.groupBy("feed_id").applyInPandas(_compose, ENTRY_SCHEMA)
+    located = exploded.join(entries, ["feed_id", "chunk"])
+    decisions = located.groupBy("feed_id", "chunk").applyInPandas(decide, DECISION_SCHEMA)
+    best = decisions.groupBy("feed_id", "poll_id").agg(
+        F.max_by(F.struct("t_us", "status", "batch_start_us", "evicted_at_us"), F.col("priority")).alias("d")
+    )
+    return best.select(
+        "feed_id",
+        "poll_id",
+        F.timestamp_micros("d.t_us").alias("captured_at"),
+        F.col("d.status").alias("status"),
+        F.timestamp_micros("d.batch_start_us").alias("batch_start"),
+        F.timestamp_micros("d.evicted_at_us").alias("evicted_at"),
+    )

@@ -53,10 +53,10 @@ def _brute_force(polls):
     for feed in sorted({p[0] for p in polls}):
         mine = sorted([p for p in polls if p[0] == feed], key=lambda p: (p[2], p[1]))
         decided, left = run_buffer([p[1] for p in mine], [p[2] for p in mine])
-        for pid, status, start, _ in decided:
-            out[pid] = (status, start)
+        for pid, status, start, evicted in decided:
+            out[pid] = (status, start, evicted)
         for pid, _ in left:
-            out[pid] = ("pending", None)
+            out[pid] = ("pending", None, None)
     return out
 
 
@@ -70,10 +70,10 @@ def test_matches_sequential_rule_on_feed_table(spark, sf_mid):
     meta = [(r.feed_id, r.poll_id, r.t) for r in good.select("feed_id", "poll_id",
                                                               F.unix_micros("captured_at").alias("t")).collect()]
     expected = _brute_force(meta)
-    got = {r.poll_id: (r.status, None if r.batch_start is None else r.bs)
-           for r in assign_batches(good).withColumn("bs", F.unix_micros("batch_start")).collect()}
+    got = {r.poll_id: (r.status, r.bs, r.ev) for r in assign_batches(good)
+           .withColumn("bs", F.unix_micros("batch_start")).withColumn("ev", F.unix_micros("evicted_at")).collect()}
     assert got == expected
-    assert {s for s, _ in got.values()} >= {"batched", "evicted"}
+    assert {v[0] for v in got.values()} >= {"batched", "evicted"}
 
 
 @pytest.mark.parametrize("size", [1, 3])
@@ -82,3 +82,26 @@ def test_small_batch_sizes(spark, size):
     df = spark.createDataFrame(rows, "feed_id string, poll_id bigint, captured_at timestamp")
     got = [r.status for r in assign_batches(df, size=size).orderBy("poll_id").collect()]
     assert got.count("batched") == (7 // size) * size
+
+
+def test_chunked_scan_matches_sequential_rule_on_random_timelines(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rng = random.Random(11)
+    rows = []
+    pid = 0
+    for feed in ("a", "b", "c"):
+        t = 0.0
+        for _ in range(600):
+            t += rng.choice([20, 45, 55, 60, 61, 64, 67, 70, 90, 300, 599, 600, 601, 1800])
+            rows.append((feed, pid, T0 + dt.timedelta(seconds=t)))
+            pid += 1
+    df = spark.createDataFrame(rows, "feed_id string, poll_id bigint, captured_at timestamp")
+    meta = [(f, p, int((c - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)) for f, p, c in rows]
+    expected = _brute_force(meta)
+    for chunk in (600, 3600):
+        got = {r.poll_id: (r.status, r.bs, r.ev) for r in assign_batches(df, chunk_seconds=chunk)
+               .withColumn("bs", F.unix_micros("batch_start")).withColumn("ev", F.unix_micros("evicted_at")).collect()}
+        assert got == expected
