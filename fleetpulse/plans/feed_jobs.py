@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from .. import preset
 from ..functions import epoch_ms_to_instant, iso_text_in_zone
-from ..operators.batching import BATCHED, EVICTED, PENDING
+from ..operators.batching import BATCHED, EVICTED, PENDING, assign_batches
 from ..session import prepare, scratch_path
 from ..sources import tables
 from ..sources.landing import landing_text, read_text_files, write_csv_files
 from ..sources.snapshots import (
     classify_polls,
+    decode_polls,
     explode_snapshot,
+    good_records_from_decoded,
     good_poll_records,
     map_fields,
+    polls_from_decoded,
     read_snapshots,
     record_keys,
 )
@@ -137,18 +140,24 @@ def feed_health_daily_job(spark: SparkSession, folder: str) -> DataFrame:
 def land_feed(spark: SparkSession, polls: DataFrame, out_root: str) -> dict[str, str]:
     """Run the collector: quarantine rejected polls, report poll statuses, land CSV batches.
 
-    Writes under ``out_root``: ``quarantine`` (rejected polls with reason),
-    ``poll_status`` (batched, evicted and pending polls), ``landed_rows`` (the
-    landed rows with their poll columns, as Parquet) and ``landing`` (one CSV per
-    batch in date folders). Every write replaces its target, so a rerun after a
-    failure neither loses nor duplicates rows. Returns the paths.
+    Bodies are parsed once into ``decoded`` (records with their poll's rejection
+    reason); everything else reads that. Writes under ``out_root``: ``quarantine``
+    (rejected polls with reason), ``poll_status`` (batched, evicted and pending
+    polls), ``landed_rows`` (the landed rows with their poll columns, as Parquet) and
+    ``landing`` (one CSV per batch in date folders). Every write replaces its
+    target, so a rerun after a failure neither loses nor duplicates rows. Returns
+    the paths.
     """
-    paths = {k: f"{out_root}/{k}" for k in ("quarantine", "poll_status", "landed_rows", "landing")}
-    classify_polls(polls).filter(~F.col("good")).write.mode("overwrite").parquet(paths["quarantine"])
-    statuses_df = collector.poll_batches(polls)
-    statuses_df.write.mode("overwrite").parquet(paths["poll_status"])
+    paths = {k: f"{out_root}/{k}" for k in ("decoded", "quarantine", "poll_status", "landed_rows", "landing")}
+    decode_polls(polls).write.mode("overwrite").parquet(paths["decoded"])
+    decoded = spark.read.parquet(paths["decoded"])
+    classes = polls_from_decoded(decoded)
+    classes.filter(~F.col("good")).write.mode("overwrite").parquet(paths["quarantine"])
+    good = classes.filter(F.col("good")).select("feed_id", "poll_id", "captured_at")
+    assign_batches(good).write.mode("overwrite").parquet(paths["poll_status"])
     statuses = spark.read.parquet(paths["poll_status"])
-    collector.landed_records(polls, statuses).write.mode("overwrite").parquet(paths["landed_rows"])
+    records = good_records_from_decoded(decoded)
+    collector.landed_records(polls, statuses, records).write.mode("overwrite").parquet(paths["landed_rows"])
     landed = spark.read.parquet(paths["landed_rows"])
     write_csv_files(landing_text(landed), paths["landing"]).count()
     return paths

@@ -167,3 +167,28 @@ def good_poll_records(polls: DataFrame) -> DataFrame:
     good = parsed.filter(rejection_reason().isNull())
     exploded = good.select("feed_id", "poll_id", "captured_at", F.posexplode("records").alias("pos", "record"))
     return map_fields(exploded.withColumn("pos", F.col("pos").cast("bigint")))
+
+
+def decode_polls(polls: DataFrame) -> DataFrame:
+    """Parse every delivered poll once: one row per record, with the poll's rejection reason.
+
+    Polls without records keep one row with NULL ``pos``, so the same output gives
+    the poll classification (:func:`polls_from_decoded`) and the good records
+    (:func:`good_records_from_decoded`) without parsing the bodies again.
+    """
+    parsed = with_parsed(polls).withColumn("reason", rejection_reason())
+    exploded = parsed.select(
+        "feed_id", "poll_id", "captured_at", "reason", F.posexplode_outer("records").alias("pos", "record")
+    )
+    return map_fields(exploded.withColumn("pos", F.col("pos").cast("bigint")))
+
+
+def polls_from_decoded(decoded: DataFrame) -> DataFrame:
+    """One row per distinct poll: ``good`` and ``reason`` (as :func:`classify_polls`)."""
+    meta = decoded.select("feed_id", "poll_id", "captured_at", "reason").dropDuplicates(["poll_id"])
+    return meta.select("feed_id", "poll_id", "captured_at", F.col("reason").isNull().alias("good"), "reason")
+
+
+def good_records_from_decoded(decoded: DataFrame) -> DataFrame:
+    """Mapped records of good polls (as :func:`good_poll_records`)."""
+    return decoded.filter(F.col("reason").isNull() & F.col("pos").isNotNull()).drop("reason")
