@@ -41,7 +41,7 @@ PENDING = "pending"
 ASSIGNMENT_SCHEMA = (
     "feed_id string, poll_id bigint, t_us bigint, status string, batch_start_us bigint, evicted_at_us bigint"
 )
-CHUNK_SECONDS = 3600
+CHUNK_SECONDS = 6 * 3600
 TRANSITION_SCHEMA = "feed_id string, chunk bigint, state bigint, exit_state bigint, first_t_us bigint"
 ENTRY_SCHEMA = "feed_id string, chunk bigint, entry_state bigint, next_first_t_us bigint"
 DECISION_SCHEMA = (

@@ -25,16 +25,22 @@ def write_partitioned(
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_by`` with rows sorted by ``cluster_by``.
 
-    Range partitioning on (partition, cluster) columns gives each task a contiguous
-    slice, so a large day is split across several files instead of landing in one
-    task, and every file is sorted (Parquet min/max statistics then prune on the
-    cluster columns). With ``mode='overwrite'`` and dynamic partition overwrite,
-    only partitions present in ``df`` are replaced.
+    With cluster columns, range partitioning on (partition, cluster) columns gives
+    each task a contiguous slice, so a large day is split across several files
+    instead of landing in one task, and every file is sorted (Parquet min/max
+    statistics then prune on the cluster columns). Without them, rows are hashed by
+    the partition columns, one file per partition value. With ``mode='overwrite'``
+    and dynamic partition overwrite, only partitions present in ``df`` are replaced.
     """
-    keys = [*partition_by, *cluster_by]
-    out = df.repartitionByRange(*[F.col(k).asc_nulls_last() for k in keys]) if keys else df
-    if keys:
-        out = out.sortWithinPartitions(*[F.col(k).asc_nulls_last() for k in keys])
+    if cluster_by:
+        keys = [F.col(k).asc_nulls_last() for k in [*partition_by, *cluster_by]]
+        out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    elif partition_by:
+        # Small tables keyed by their partition column (such as the daily metrics):
+        # one task, and so one file, per partition value.
+        out = df.repartition(*partition_by)
+    else:
+        out = df
     out.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
