@@ -166,9 +166,14 @@ def service_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def require_not_null_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging rows that carry id, position and fix time (key columns and capture time shown)."""
+    """Staging rows that carry id, position and fix time (key columns and capture time shown).
+
+    The dropped rows, with the first missing column, are written as a report.
+    """
     prepare(spark)
-    kept = require_not_null(_staging(spark, folder))
+    staging = _staging(spark, folder)
+    rejected_by_not_null(staging).write.mode("overwrite").parquet(scratch_path(spark, "not-null-dropped"))
+    kept = require_not_null(staging)
     return kept.select(*preset.REQUIRED_COLUMNS, "etl_update_date")
 
 
@@ -182,10 +187,12 @@ def quarantine_invalid_pings_job(spark: SparkSession, folder: str) -> DataFrame:
         F.col("timestamp_gps").alias("gps_text"),
         *[e.alias(c) for c, e in layers.staging_columns().items() if c in preset.REQUIRED_COLUMNS],
     )
-    bad = rejected_by_not_null(typed)
-    return bad.select(
+    bad = rejected_by_not_null(typed).select(
         "arquivo", F.col("id_text").alias("id_veiculo"), F.col("gps_text").alias("timestamp_gps"), "reason"
     )
+    path = scratch_path(spark, "quarantine")
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def dedup_latest_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,15 +310,23 @@ def daily_line_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _layers(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Staging, silver and gold, each written once and read back, so many checks reuse them."""
+    root = scratch_path(spark, "layers")
     staging = _staging(spark, folder)
+    staging.write.mode("overwrite").parquet(f"{root}/staging")
+    staging = spark.read.parquet(f"{root}/staging")
     silver = layers.trusted_pings(staging)
-    return {"staging": staging, "silver": silver, "gold": layers.service_metrics(silver)}
+    silver.write.mode("overwrite").parquet(f"{root}/silver")
+    silver = spark.read.parquet(f"{root}/silver")
+    layers.service_metrics(silver).write.mode("overwrite").parquet(f"{root}/gold")
+    return {"staging": staging, "silver": silver, "gold": spark.read.parquet(f"{root}/gold")}
 
 
 def check_not_null_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The twelve declared not-null checks over staging, silver and gold."""
+    """The twelve declared not-null checks over staging, silver and gold; violating rows are written."""
     prepare(spark)
     frames = _layers(spark, folder)
+    write_violations(frames, scratch_path(spark, "not-null-violations"), not_null_only=True)
     parts = [
         quality.not_null_failures(frames[layer], cols).select(
             F.lit(layer).alias("table_name"), "column_name", F.col("failures").cast("bigint")
@@ -333,10 +348,40 @@ def check_unique_combination_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_combinations(_staging(spark, folder), list(preset.PING_KEY))
 
 
+def write_violations(frames: dict[str, DataFrame], root: str, not_null_only: bool = False) -> None:
+    """Write the violating rows of the declared checks in one job, partitioned by check.
+
+    Rows of different layers are aligned by column name (absent columns NULL) and
+    tagged with ``check_layer``, ``check_rule`` and ``check_column``.
+    """
+    parts = []
+
+    def tag(df: DataFrame, layer: str, rule: str, column: str) -> DataFrame:
+        return df.select(
+            F.lit(layer).alias("check_layer"), F.lit(rule).alias("check_rule"), F.lit(column).alias("check_column"),
+            *df.columns,
+        )
+
+    for layer, cols in preset.NOT_NULL_RULES:
+        for c in cols:
+            parts.append(tag(quality.not_null_violations(frames[layer], c), layer, "not_null", c))
+    if not not_null_only:
+        for c, values in preset.ACCEPTED_VALUES_RULES:
+            parts.append(tag(quality.accepted_values_violations(frames["silver"], c, values), "silver",
+                             "accepted_values", c))
+        repeated = quality.repeated_combinations(frames["silver"], list(preset.PING_KEY))
+        parts.append(tag(repeated, "silver", "unique_combination", ",".join(preset.PING_KEY)))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p, allowMissingColumns=True)
+    union.write.mode("overwrite").partitionBy("check_layer", "check_rule", "check_column").parquet(root)
+
+
 def quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """All sixteen declared checks with their failure counts."""
+    """All sixteen declared checks with their failure counts; violating rows are written per check."""
     prepare(spark)
     frames = _layers(spark, folder)
+    write_violations(frames, scratch_path(spark, "violations"))
     parts = [
         quality.with_rule(quality.not_null_failures(frames[layer], cols), layer, "not_null")
         for layer, cols in preset.NOT_NULL_RULES

@@ -192,3 +192,12 @@ def polls_from_decoded(decoded: DataFrame) -> DataFrame:
 def good_records_from_decoded(decoded: DataFrame) -> DataFrame:
     """Mapped records of good polls (as :func:`good_poll_records`)."""
     return decoded.filter(F.col("reason").isNull() & F.col("pos").isNotNull()).drop("reason")
+
+
+def union_snapshots(frames) -> DataFrame:
+    """Concatenate record frames, keeping duplicates, aligning columns by name (missing ones NULL)."""
+    frames = list(frames)
+    out = frames[0]
+    for other in frames[1:]:
+        out = out.unionByName(other, allowMissingColumns=True)
+    return out
