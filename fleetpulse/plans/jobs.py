@@ -306,6 +306,12 @@ def daily_line_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_line_summary(_silver(spark, folder))
 
 
+def reporting_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vehicle and day: fixes, longest gap between fixes and gaps over five minutes."""
+    prepare(spark)
+    return reports.reporting_gaps(_silver(spark, folder))
+
+
 # ---------------------------------------------------------------- data quality
 
 
@@ -552,3 +558,10 @@ QUALITY_REPORT_SQL = _S(
     + " UNION ALL SELECT 'silver', 'unique_combination', 'id_veiculo,timestamp_gps', count(*) FROM "
     "(SELECT 1 FROM silver GROUP BY id_veiculo, timestamp_gps HAVING count(*) > 1) u"
 )
+
+REPORTING_GAPS_SQL = _S(
+    "SELECT id_veiculo, data_gps, count(*) AS fixes, max(gap) AS longest_gap_seconds, "
+    "CAST(count_if(coalesce(gap > 300, false)) AS BIGINT) AS gaps_over_limit FROM (SELECT id_veiculo, data_gps, "
+    "CAST((epoch_us(timestamp_gps) - epoch_us(lag(timestamp_gps) OVER (PARTITION BY id_veiculo, data_gps "
+    "ORDER BY timestamp_gps))) // 1000000 AS BIGINT) AS gap FROM silver) g GROUP BY id_veiculo, data_gps"
+)

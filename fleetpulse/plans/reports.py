@@ -6,7 +6,7 @@ costs one shuffle on its grouping keys with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import preset
@@ -103,3 +103,23 @@ def daily_line_summary(silver: DataFrame) -> DataFrame:
 def metric_subset(gold: DataFrame, columns) -> DataFrame:
     """Key columns of the metrics plus the named metric columns."""
     return gold.select(*preset.GOLD_KEY, *columns)
+
+
+GAP_SECONDS = 300
+
+
+def reporting_gaps(silver: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Per vehicle and GPS day: fixes, the longest gap between consecutive fixes, and gaps over ``gap_seconds``.
+
+    Trackers that drop out mid-service show long or many gaps. The window is
+    partitioned by (vehicle, day), so a group never exceeds one vehicle's fixes of
+    one day, however much a single tracker reports overall.
+    """
+    w = Window.partitionBy("id_veiculo", "data_gps").orderBy("timestamp_gps")
+    gap = F.timestamp_diff("SECOND", F.lag("timestamp_gps").over(w), F.col("timestamp_gps"))
+    gaps = silver.select("id_veiculo", "data_gps", gap.alias("gap"))
+    return gaps.groupBy("id_veiculo", "data_gps").agg(
+        F.count(F.lit(1)).alias("fixes"),
+        F.max("gap").alias("longest_gap_seconds"),
+        F.count_if(F.col("gap") > F.lit(gap_seconds)).alias("gaps_over_limit"),
+    )
