@@ -501,7 +501,7 @@ VEHICLE_LAST_POSITION_SQL = _S(
 )
 LATE_FIX_COUNTS_SQL = _S(
     "SELECT data_gps, count(*) AS pings, "
-    "CAST(count_if(CAST(timezone('UTC', etl_update_date) AS DATE) > data_gps) AS BIGINT) AS late_pings, "
+    "CAST(count_if(coalesce(CAST(timezone('UTC', etl_update_date) AS DATE) > data_gps, false)) AS BIGINT) AS late_pings, "
     "max(delay_segundos) AS max_delay FROM silver GROUP BY data_gps"
 )
 DUPLICATE_FIX_PROFILE_SQL = _S(
