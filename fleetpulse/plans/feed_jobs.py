@@ -284,3 +284,29 @@ DEDUP_FIRST_IN_SNAPSHOT_SQL = _feed_sql(
     "SELECT poll_id, pos, id_veiculo, timestamp_gps, velocidade FROM mapped WHERE reason IS NULL "
     "QUALIFY row_number() OVER (PARTITION BY poll_id, id_veiculo, timestamp_gps ORDER BY pos) = 1"
 )
+
+
+def _fraction_sql(ts: str) -> str:
+    micros = f"((epoch_us({ts}) % 1000000) + 1000000) % 1000000"
+    return f"CASE WHEN {micros} <> 0 THEN '.' || lpad(CAST({micros} AS VARCHAR), 6, '0') ELSE '' END"
+
+
+_LOCAL_TS = "timezone('America/Sao_Paulo', ts)"
+_OFFSET_MIN = f"CAST((epoch_us({_LOCAL_TS}) - epoch_us(ts)) // 60000000 AS BIGINT)"
+
+EPOCH_MS_TO_LOCAL_SQL = _feed_sql(
+    "SELECT poll_id, pos, ts AS timestamp_gps, strftime(" + _LOCAL_TS + ", '%Y-%m-%dT%H:%M:%S') || "
+    + _fraction_sql("ts")
+    + f" || CASE WHEN {_OFFSET_MIN} < 0 THEN '-' ELSE '+' END || lpad(CAST(abs({_OFFSET_MIN}) // 60 AS VARCHAR), 2, '0')"
+    " || ':' || lpad(CAST(abs(" + _OFFSET_MIN + ") % 60 AS VARCHAR), 2, '0') AS local_text "
+    "FROM (SELECT poll_id, CAST(pos AS BIGINT) AS pos, timezone('UTC', epoch_ms(TRY_CAST(rec ->> 'dataHora' AS BIGINT))) "
+    "AS ts FROM records) r WHERE ts IS NOT NULL"
+)
+TO_LANDING_TEXT_SQL = _feed_sql(
+    "SELECT poll_id, pos, strftime(timezone('UTC', timestamp_gps) - INTERVAL 3 HOUR, '%Y-%m-%dT%H:%M:%S') || "
+    + _fraction_sql("timestamp_gps")
+    + " || '-03:00' AS timestamp_gps, strftime(timezone('UTC', captured_at), '%Y-%m-%dT%H:%M:%S') || "
+    + _fraction_sql("captured_at")
+    + " AS timestamp_captura, CAST(ignicao AS VARCHAR) AS ignicao, CAST(capacidade_pe AS VARCHAR) AS capacidade_pe "
+    "FROM mapped WHERE reason IS NULL"
+)

@@ -240,3 +240,19 @@ def capture_delay_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return flagged.withColumn("model_rmse", F.lit(scores["rmse"])).withColumn(
         "baseline_rmse", F.lit(scores["baseline_rmse"])
     )
+
+BACKFILL_DAY_SQL = layers.with_layers_sql(
+    "SELECT data, linha, periodo_dia, qtd_veiculos, total_registros, velocidade_media, etl_update_date "
+    "FROM metrics_target WHERE data NOT IN (SELECT data_gps FROM touched) UNION ALL "
+    "SELECT data, linha, periodo_dia, qtd_veiculos, total_registros, velocidade_media, etl_update_date "
+    "FROM gold WHERE data IN (SELECT data_gps FROM touched)"
+).replace(
+    "\ngold AS (",
+    "\ntouched AS (SELECT DISTINCT CAST(timezone('UTC', timestamp_gps) AS DATE) AS data_gps FROM ("
+    + layers.STAGING_SQL.replace("SELECT ", "SELECT arquivo, ", 1)
+    + ") s WHERE id_veiculo IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL "
+    "AND timestamp_gps IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id_veiculo, timestamp_gps "
+    "ORDER BY etl_update_date DESC NULLS LAST, " + layers._TIE_BREAK_SQL + ") = 1 "
+    "AND arquivo LIKE 'staging/2026/05/08/%'),\ngold AS (",
+    1,
+)
