@@ -101,12 +101,12 @@ def upsert_by_key(
     update, insert new keys and delete nothing; only partitions that updates touch
     are rewritten, so replaying the same updates leaves the table unchanged.
     """
-    staged_path = scratch_path(spark, "updates")
-    updates.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.schema(updates.schema).parquet(staged_path).select(*updates.columns)
     if not table_exists(spark, path):
-        write_partitioned(staged, path, [day])
+        write_partitioned(updates, path, [day])
     else:
+        staged_path = scratch_path(spark, "updates")
+        updates.write.mode("overwrite").parquet(staged_path)
+        staged = spark.read.schema(updates.schema).parquet(staged_path).select(*updates.columns)
         touched = _distinct_days(staged, day)
         rewrite_partitions(spark, path, lambda cur: merge_by_key(cur, staged, keys), touched, day, like=staged)
     return spark.read.schema(updates.schema).parquet(path).select(*updates.columns)

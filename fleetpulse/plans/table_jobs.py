@@ -12,11 +12,10 @@ from ..operators.filters import require_not_null
 from ..session import prepare, scratch_path
 from ..sources import tables
 from ..sources.landing import (
-    bad_record_counts,
     enforce_budget,
     bind_columns,
     folder_date,
-    folder_of,
+    folder_budget,
     parse_csv_text,
     read_text_files,
     write_csv_files,
@@ -47,9 +46,7 @@ def read_landed_csv_job(spark: SparkSession, folder: str) -> DataFrame:
 def csv_error_budget_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing folder: files, records, bad records and whether the budget holds."""
     prepare(spark)
-    parsed = parse_csv_text(tables.landed_files(spark, folder))
-    counts = bad_record_counts(parsed, [folder_of().alias("folder")])
-    return counts.withColumn("passed", F.col("bad_records") <= F.lit(preset.MAX_BAD_RECORDS))
+    return folder_budget(tables.landed_files(spark, folder))
 
 
 def write_landing_csv_job(spark: SparkSession, folder: str) -> DataFrame:
