@@ -46,7 +46,7 @@ TRANSITION_SCHEMA = "feed_id string, chunk bigint, state bigint, exit_state bigi
 ENTRY_SCHEMA = "feed_id string, chunk bigint, entry_state bigint, next_first_t_us bigint"
 DECISION_SCHEMA = (
     "feed_id string, poll_id bigint, t_us bigint, status string, batch_start_us bigint, evicted_at_us bigint, "
-    "priority int"
+    "priority int, chunk bigint"
 )
 
 
@@ -182,7 +182,8 @@ def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
     firsts = pdf.drop_duplicates("chunk").sort_values("chunk")
     chunks = firsts["chunk"].astype("int64").tolist()
     first_t = firsts["first_t_us"].astype("int64").tolist()
-    rows, state = [], 0
+    start = pdf["start_state"].dropna()
+    rows, state = [], int(start.iloc[0]) if len(start) else 0
     for i, c in enumerate(chunks):
         nxt = first_t[i + 1] if i + 1 < len(chunks) else None
         rows.append((c, state, nxt))
@@ -195,7 +196,7 @@ def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def _decide(pdf: pd.DataFrame, size: int, max_age_us: int) -> pd.DataFrame:
     ctx, own = _split(pdf)
-    cols = ["feed_id", "poll_id", "t_us", "status", "batch_start_us", "evicted_at_us", "priority"]
+    cols = ["feed_id", "poll_id", "t_us", "status", "batch_start_us", "evicted_at_us", "priority", "chunk"]
     if own.empty:
         return pd.DataFrame(columns=cols)
     state = int(pdf["entry_state"].iloc[0])
@@ -214,32 +215,34 @@ def _decide(pdf: pd.DataFrame, size: int, max_age_us: int) -> pd.DataFrame:
     times = pdf.drop_duplicates("poll_id").set_index("poll_id")["t_us"]
     out["t_us"] = times.loc[out["poll_id"]].to_numpy()
     out["feed_id"] = pdf["feed_id"].iloc[0]
+    out["chunk"] = int(pdf["chunk"].iloc[0])
     out["batch_start_us"] = out["batch_start_us"].astype("Int64")
     out["evicted_at_us"] = out["evicted_at_us"].astype("Int64")
     return out[cols]
 
 
-def assign_batches(
-    polls: DataFrame,
+def chunk_of(t_us, chunk_seconds: int = CHUNK_SECONDS):
+    """Chunk number of a microsecond timestamp column."""
+    return F.floor(t_us / F.lit(int(chunk_seconds) * 1_000_000)).cast("bigint")
+
+
+def chunk_scan(
+    meta: DataFrame,
     size: int = preset.BATCH_SIZE,
-    max_age_seconds: int | None = preset.BATCH_MAX_AGE_SECONDS,
-    feed: str = "feed_id",
-    poll: str = "poll_id",
-    captured: str = "captured_at",
+    max_age_seconds: int = preset.BATCH_MAX_AGE_SECONDS,
     chunk_seconds: int = CHUNK_SECONDS,
-) -> DataFrame:
-    """Status of every good poll: batched (with ``batch_start``), evicted (with ``evicted_at``) or pending.
-
-    ``polls`` must hold one row per good poll. Output columns: ``feed_id, poll_id,
-    captured_at, status, batch_start, evicted_at``.
+    starts: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The chunked scan over ``meta`` (``feed_id, poll_id, t_us``): decision rows and chunk entry states.
+
+    Decision rows carry a ``priority`` (a decision in the poll's own chunk beats one
+    in the next chunk, and a made decision beats a fallback) and their source
+    ``chunk``. ``starts`` (``feed_id, start_chunk, start_state``) resumes a feed at
+    ``start_chunk`` with a known buffer size: earlier polls then serve only as that
+    chunk's context.
     """
-    if max_age_seconds is None:
-        return assign_batches_by_session(polls, size, None, feed, poll, captured)
     max_age_us = int(max_age_seconds) * 1_000_000
     chunk_us = max(int(chunk_seconds), int(max_age_seconds)) * 1_000_000
-    meta = polls.select(
-        F.col(feed).alias("feed_id"), F.col(poll).alias("poll_id"), F.unix_micros(F.col(captured)).alias("t_us")
-    )
     own_chunk = F.floor(F.col("t_us") / F.lit(chunk_us)).cast("bigint")
     # A poll within max_age of the next chunk's start is also context of that chunk.
     in_next = (own_chunk + 1) * F.lit(chunk_us) - F.col("t_us") <= F.lit(max_age_us)
@@ -248,10 +251,14 @@ def assign_batches(
         F.when(in_next, F.struct((own_chunk + 1).alias("chunk"), F.lit(True).alias("is_context"))),
     )
     exploded = (
-        meta.select("*", F.explode(roles).alias("role"))
+        meta.select("feed_id", "poll_id", "t_us", F.explode(roles).alias("role"))
         .filter(F.col("role").isNotNull())
         .select("feed_id", "poll_id", "t_us", "role.chunk", "role.is_context")
     )
+    if starts is not None:
+        exploded = exploded.join(starts.select("feed_id", "start_chunk"), "feed_id").filter(
+            F.col("chunk") >= F.col("start_chunk")
+        ).drop("start_chunk")
 
     def transitions(pdf: pd.DataFrame) -> pd.DataFrame:
         return _transitions(pdf, size, max_age_us)
@@ -260,9 +267,19 @@ def assign_batches(
         return _decide(pdf, size, max_age_us)
 
     table = exploded.groupBy("feed_id", "chunk").applyInPandas(transitions, TRANSITION_SCHEMA)
+    if starts is not None:
+        first = starts.select("feed_id", F.col("start_chunk").alias("chunk"), F.col("start_state").cast("bigint"))
+        table = table.join(first, ["feed_id", "chunk"], "left")
+    else:
+        table = table.withColumn("start_state", F.lit(None).cast("bigint"))
     entries = table.groupBy("feed_id").applyInPandas(_compose, ENTRY_SCHEMA)
     located = exploded.join(entries, ["feed_id", "chunk"])
     decisions = located.groupBy("feed_id", "chunk").applyInPandas(decide, DECISION_SCHEMA)
+    return decisions, entries
+
+
+def best_decisions(decisions: DataFrame) -> DataFrame:
+    """One status per poll from its decision rows (highest priority wins)."""
     best = decisions.groupBy("feed_id", "poll_id").agg(
         F.max_by(F.struct("t_us", "status", "batch_start_us", "evicted_at_us"), F.col("priority")).alias("d")
     )
@@ -274,3 +291,26 @@ def assign_batches(
         F.timestamp_micros("d.batch_start_us").alias("batch_start"),
         F.timestamp_micros("d.evicted_at_us").alias("evicted_at"),
     )
+
+
+def assign_batches(
+    polls: DataFrame,
+    size: int = preset.BATCH_SIZE,
+    max_age_seconds: int | None = preset.BATCH_MAX_AGE_SECONDS,
+    feed: str = "feed_id",
+    poll: str = "poll_id",
+    captured: str = "captured_at",
+    chunk_seconds: int = CHUNK_SECONDS,
+) -> DataFrame:
+    """Status of every good poll: batched (with ``batch_start``), evicted (with ``evicted_at``) or pending.
+
+    ``polls`` must hold one row per good poll. Output columns: ``feed_id, poll_id,
+    captured_at, status, batch_start, evicted_at``.
+    """
+    if max_age_seconds is None:
+        return assign_batches_by_session(polls, size, None, feed, poll, captured)
+    meta = polls.select(
+        F.col(feed).alias("feed_id"), F.col(poll).alias("poll_id"), F.unix_micros(F.col(captured)).alias("t_us")
+    )
+    decisions, _ = chunk_scan(meta, size, max_age_seconds, chunk_seconds)
+    return best_decisions(decisions)
