@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
-
 from fleetpulse.functions import (
     calendar_parts,
     capture_delay,
