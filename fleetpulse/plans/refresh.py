@@ -2,7 +2,7 @@
 
 Two modes:
 
-* **Keyed merge** (reference-compatible): freshly computed metric groups whose
+* **Keyed merge** (classic incremental model): freshly computed metric groups whose
   latest capture is newer than anything in the table replace rows with the same
   (day, line, period) key; NULL lines match null-safely.
 * **Touched dates** (safe): every GPS day that received pings is recomputed whole

@@ -139,7 +139,7 @@ def upsert_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_metrics_merge_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Reference-compatible refresh: merge only groups newer than the table; return the table."""
+    """Keyed incremental refresh: merge only groups newer than the table; return the table."""
     prepare(spark)
     target = tables.metrics_target(spark, folder)
     path = _seeded_target(spark, folder)
