@@ -23,6 +23,7 @@ def _row(vid, line, lat, lon, gps, cap, speed, pe, seated, odo):
     return (vid, line, lat, lon, gps, speed, "ida", "Route", "P1", 90.0, 1, odo, pe, seated, 1, cap)
 
 
+# Made-up staging rows for the test (a hand-worked example with known results).
 ROWS = [
     _row("A", 10, -22.9, -43.4, _t(9, 0, 0), _t(9, 0, 10), 5.0, 100, 60, 1000.0),
     _row("A", 10, -22.9, -43.4, _t(9, 0, 0), _t(9, 1, 10), 0.0, 100, 60, 1000.0),
