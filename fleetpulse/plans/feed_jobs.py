@@ -310,3 +310,93 @@ TO_LANDING_TEXT_SQL = _feed_sql(
     + " AS timestamp_captura, CAST(ignicao AS VARCHAR) AS ignicao, CAST(capacidade_pe AS VARCHAR) AS capacidade_pe "
     "FROM mapped WHERE reason IS NULL"
 )
+
+# The buffer rule as a recursion over each feed's good polls in capture order: poll
+# i closes a batch when at least ten polls arrived since the last close and the
+# poll nine places back is at most 600 s older; the batch is those ten polls.
+_BATCH_SQL = """,
+ordered AS (
+  SELECT feed_id, poll_id, captured_at, epoch_us(captured_at) AS t,
+         row_number() OVER (PARTITION BY feed_id ORDER BY captured_at, poll_id) AS i,
+         lag(epoch_us(captured_at), 9) OVER (PARTITION BY feed_id ORDER BY captured_at, poll_id) AS t9
+  FROM classified WHERE reason IS NULL),
+walk AS (
+  SELECT feed_id, CAST(0 AS BIGINT) AS i, CAST(0 AS BIGINT) AS last_close FROM (SELECT DISTINCT feed_id FROM ordered)
+  UNION ALL
+  SELECT w.feed_id, o.i,
+         CASE WHEN o.i - w.last_close >= 10 AND o.t9 >= o.t - 600000000 THEN o.i ELSE w.last_close END
+  FROM walk w JOIN ordered o ON o.feed_id = w.feed_id AND o.i = w.i + 1),
+closes AS (SELECT feed_id, i AS close_i FROM walk WHERE i > 0 AND last_close = i),
+members AS (
+  SELECT o.feed_id, o.poll_id, s.captured_at AS batch_start
+  FROM closes c JOIN ordered o ON o.feed_id = c.feed_id AND o.i BETWEEN c.close_i - 9 AND c.close_i
+  JOIN ordered s ON s.feed_id = c.feed_id AND s.i = c.close_i - 9),
+statuses AS (
+  SELECT o.feed_id, o.poll_id, o.captured_at,
+         CASE WHEN m.poll_id IS NOT NULL THEN 'batched'
+              WHEN (SELECT min(o2.t) FROM ordered o2 WHERE o2.feed_id = o.feed_id AND o2.t > o.t + 600000000)
+                   IS NOT NULL THEN 'evicted'
+              ELSE 'pending' END AS status,
+         m.batch_start,
+         CASE WHEN m.poll_id IS NULL THEN to_timestamp((SELECT min(o2.t) FROM ordered o2
+              WHERE o2.feed_id = o.feed_id AND o2.t > o.t + 600000000) / 1000000.0) END AS evicted_at
+  FROM ordered o LEFT JOIN members m USING (feed_id, poll_id))
+"""
+
+
+def _batch_sql(select: str) -> str:
+    return "WITH RECURSIVE" + _POLLS_SQL.strip()[len("WITH"):] + ", " + _MAPPED_SQL + _BATCH_SQL + select
+
+
+BATCH_POLLS_SQL = _batch_sql("SELECT feed_id, poll_id, status, batch_start FROM statuses")
+EVICT_STALE_POLLS_SQL = _batch_sql("SELECT feed_id, poll_id, evicted_at FROM statuses WHERE status = 'evicted'")
+_KEPT_SQL = (
+    "SELECT k.* FROM (SELECT m.*, b.batch_start FROM (SELECT * FROM mapped WHERE reason IS NULL "
+    "QUALIFY row_number() OVER (PARTITION BY poll_id, id_veiculo, timestamp_gps ORDER BY pos) = 1) m "
+    "JOIN members b USING (poll_id) QUALIFY row_number() OVER (PARTITION BY m.feed_id, b.batch_start, "
+    "id_veiculo, timestamp_gps ORDER BY captured_at DESC, poll_id DESC, pos) = 1) k"
+)
+DEDUP_LAST_IN_BATCH_SQL = _batch_sql(
+    "SELECT feed_id, batch_start, poll_id, pos, id_veiculo, timestamp_gps, velocidade FROM (" + _KEPT_SQL + ") x"
+)
+FEED_TO_LANDING_SQL = _batch_sql(
+    "SELECT feed_id, 'staging/' || strftime(timezone('UTC', batch_start) - INTERVAL 3 HOUR, '%Y/%m/%d') "
+    "|| '/gps_10min_' || feed_id || '_' || strftime(timezone('UTC', batch_start) - INTERVAL 3 HOUR, "
+    "'%Y%m%d_%H%M%S') || '.csv' AS arquivo, poll_id, captured_at, id_veiculo, linha, timestamp_gps, "
+    "velocidade, latitude, longitude FROM (" + _KEPT_SQL + ") x"
+)
+FEED_HEALTH_DAILY_SQL = _batch_sql(
+    "SELECT c.feed_id, CAST(timezone('UTC', c.captured_at) AS DATE) AS day, count(*) AS polls, "
+    "CAST(count_if(c.reason IS NOT NULL) AS BIGINT) AS rejected, "
+    "CAST(count_if(coalesce(s.status = 'batched', false)) AS BIGINT) AS batched, "
+    "CAST(count_if(coalesce(s.status = 'evicted', false)) AS BIGINT) AS evicted, "
+    "CAST(count_if(coalesce(s.status = 'pending', false)) AS BIGINT) AS pending, "
+    "count(DISTINCT s.batch_start) AS batches "
+    "FROM classified c LEFT JOIN statuses s USING (poll_id) GROUP BY 1, 2"
+)
+
+
+def _landing_text_sql() -> str:
+    cols = []
+    for c in preset.LANDED_COLUMNS:
+        if c == "timestamp_gps":
+            cols.append(
+                "strftime(timezone('UTC', timestamp_gps) - INTERVAL 3 HOUR, '%Y-%m-%dT%H:%M:%S') || "
+                + _fraction_sql("timestamp_gps") + " || '-03:00' AS timestamp_gps"
+            )
+        elif c == "timestamp_captura":
+            cols.append(
+                "strftime(timezone('UTC', captured_at), '%Y-%m-%dT%H:%M:%S') || "
+                + _fraction_sql("captured_at") + " AS timestamp_captura"
+            )
+        elif c in preset.DOUBLE_COLUMNS:
+            cols.append(f"CASE WHEN isnan({c}) THEN NULL ELSE CAST({c} AS VARCHAR) END AS {c}")
+        else:
+            cols.append(f"CAST({c} AS VARCHAR) AS {c}")
+    return "SELECT " + ", ".join(cols) + " FROM (" + _KEPT_SQL + ") x"
+
+
+FEED_TO_METRICS_SQL = _batch_sql(
+    ", landed_text AS (" + _landing_text_sql() + "),\n"
+    + layers.SERVICE_METRICS_SQL.strip()[len("WITH"):].replace("FROM landed_pings", "FROM landed_text")
+).replace(_BATCH_SQL + ", landed_text", _BATCH_SQL.rstrip() + ", landed_text", 1)
