@@ -90,7 +90,12 @@ def materialize_table(
     """
     spark = df.sparkSession
     ns = namespace_for(layer)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`")
+    if location is not None:
+        # Keep the namespace folder beside the table, on the same shared storage.
+        parent = location.rstrip("/").rsplit("/", 1)[0]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}` LOCATION {_quote(parent + '/' + ns + '.db')}")
+    else:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`")
     qualified = f"`{ns}`.`{name}`"
     # Column descriptions travel as schema metadata, which also covers partition columns.
     docs = column_docs or {}
