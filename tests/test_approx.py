@@ -45,3 +45,21 @@ def test_approx_delay_quantiles_rank_within_tolerance(spark, sf_mid):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(g.d) if v == value]
             assert any(abs(rank - target) <= tol for rank in ranks), (g.data_gps, g.linha, q)
+
+
+def test_streamed_distinct_fixes_within_five_percent(spark, sf_mid, tmp_path):
+    from fleetpulse.operators.filters import require_not_null
+    from fleetpulse.streaming import pipelines
+
+    path = f"{sf_mid}/landed_pings.parquet"
+    schema = spark.read.parquet(path).schema
+    source = pipelines.read_stream(spark, sf_mid, schema, name_glob="landed_pings.parquet")
+    out = pipelines.run_distinct_fixes(spark, source, str(tmp_path / "fixes"))
+    got = {r.data_gps: (r.approx_fixes, r.rows) for r in spark.read.parquet(out).collect()}
+    typed = require_not_null(layers.staging_pings(spark.read.parquet(path)))
+    exact = typed.groupBy(F.to_date("timestamp_gps").alias("d")).agg(
+        F.count_distinct("id_veiculo", "timestamp_gps").alias("n"), F.count(F.lit(1)).alias("rows"))
+    for r in exact.collect():
+        approx, rows = got[r.d]
+        assert rows == r.rows
+        assert abs(approx - r.n) <= 0.05 * r.n
