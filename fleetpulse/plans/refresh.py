@@ -19,6 +19,7 @@ replaced is also being read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -88,6 +89,27 @@ def rewrite_partitions(
     write_partitioned(merged, path, [day])
 
 
+def clear_partitions(spark: SparkSession, path: str, days: list, day: str = "data") -> None:
+    """Empty the given day partitions of the table at ``path`` with a static-partition overwrite.
+
+    Dynamic overwrite only replaces partitions that receive rows, so a day that must
+    end with no rows is overwritten explicitly with nothing, through a temporary
+    external table over the same folder (dropping it leaves the data in place).
+    """
+    if not days:
+        return
+    name = f"fleetpulse_clear_{uuid.uuid4().hex[:12]}"
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    try:
+        fields = [f for f in spark.table(name).schema.fields if f.name != day]
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+        for d in days:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{day}` = DATE'{d}') SELECT {nothing} FROM range(0)")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def upsert_by_key(
     spark: SparkSession,
     path: str,
@@ -135,11 +157,8 @@ def replace_touched_dates(
         day,
         like=staged,
     )
-    table = spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
-    emptied = [d for d in touched_days if d not in fresh_days]
-    # Dates that end with no rows are filtered out of the returned table; their
-    # stale files are left to a static partition overwrite by the table owner.
-    return table.filter(~F.col(day).isin(emptied)) if emptied else table
+    clear_partitions(spark, path, [d for d in touched_days if d not in fresh_days], day)
+    return spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
 
 
 def upsert_gold(spark: SparkSession, gold: DataFrame, path: str) -> DataFrame:

@@ -64,3 +64,17 @@ def test_replace_touched_dates_keeps_other_days(spark, tmp_path):
     got = sorted((r.data, r.linha, r.qtd_veiculos) for r in table.collect())
     assert got == [(D1, 30, 7), (D2, 10, 3), (D2, 10, 3)]
     assert table.columns == list(preset.GOLD_COLUMNS)
+
+
+def test_touched_day_without_fresh_rows_ends_empty(spark, tmp_path):
+    path = str(tmp_path / "gold")
+    d3 = dt.date(2026, 5, 6)
+    target = spark.createDataFrame([_g(D1, 10, "fora_pico", 1, _ts(1)), _g(D2, 10, "fora_pico", 3, _ts(1)),
+                                    _g(d3, 12, "fora_pico", 2, _ts(1))], GOLD_SCHEMA)
+    upsert_by_key(spark, path, target)
+    fresh = spark.createDataFrame([_g(D2, 11, "pico_tarde", 7, _ts(5))], GOLD_SCHEMA)
+    touched = spark.createDataFrame([(D1,), (D2,)], "data date")
+    table = replace_touched_dates(spark, path, fresh, touched)
+    assert sorted((r.data, r.linha) for r in table.collect()) == [(D2, 11), (d3, 12)]
+    # The written table agrees: the emptied day holds no rows.
+    assert spark.read.parquet(path).filter(f"data = DATE'{D1}'").count() == 0
