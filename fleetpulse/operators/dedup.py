@@ -26,11 +26,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -
     return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
 
 
-def row_fingerprint(df: DataFrame, exclude: Sequence[str] = ()) -> Column:
-    """A deterministic hash of a row's values, used to break ties reproducibly."""
-    return F.xxhash64(*[F.col(c) for c in df.columns if c not in exclude])
-
-
 def dedup_first_in_snapshot(
     df: DataFrame, keys: Sequence[str] = preset.PING_KEY, poll: str = "poll_id", pos: str = "pos"
 ) -> DataFrame:
@@ -75,5 +70,7 @@ def dedup_latest(
 
 
 def latest_per_group(df: DataFrame, group: Sequence[str], order_by: str) -> DataFrame:
-    """The row with the greatest ``order_by`` in each group (ties by row fingerprint)."""
-    return keep_first(df, list(group), [F.col(order_by).desc_nulls_last(), row_fingerprint(df).desc()])
+    """The row with the greatest ``order_by`` in each group; ties by the staging columns, ascending."""
+    tie = [F.col(c).asc_nulls_last() for c in preset.STAGING_COLUMNS if c in df.columns and c not in group
+           and c != order_by]
+    return keep_first(df, list(group), [F.col(order_by).desc_nulls_last(), *tie])
