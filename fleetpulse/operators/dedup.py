@@ -58,19 +58,21 @@ def dedup_latest(
     """Keep, for each key, the copy with the greatest ``order_by``; NULL ranks last.
 
     Copies tied on ``order_by`` are resolved by ``tie_break`` columns in ascending
-    order (NULL last). The default is the staging columns present in ``df``: every
-    other silver column is derived from them, so staging rows and silver rows
-    resolve ties the same way, and the result never depends on partitioning. The
-    extra sort keys are only compared between tied copies.
+    order (NULL last). The default is the staging tie-break columns present in
+    ``df``: every other silver column is derived from them, so staging rows and
+    silver rows resolve ties the same way, and the result never depends on
+    partitioning. The metric inputs come first, so a projection that keeps only
+    them picks a copy with the same metric values. The extra sort keys are only
+    compared between tied copies.
     """
     if tie_break is None:
-        tie_break = [c for c in preset.STAGING_COLUMNS if c in df.columns and c not in keys and c != order_by]
+        tie_break = [c for c in preset.TIE_BREAK_COLUMNS if c in df.columns and c not in keys and c != order_by]
     tie = [F.col(c).asc_nulls_last() for c in tie_break]
     return keep_first(df, list(keys), [F.col(order_by).desc_nulls_last(), *tie])
 
 
 def latest_per_group(df: DataFrame, group: Sequence[str], order_by: str) -> DataFrame:
     """The row with the greatest ``order_by`` in each group; ties by the staging columns, ascending."""
-    tie = [F.col(c).asc_nulls_last() for c in preset.STAGING_COLUMNS if c in df.columns and c not in group
+    tie = [F.col(c).asc_nulls_last() for c in preset.TIE_BREAK_COLUMNS if c in df.columns and c not in group
            and c != order_by]
     return keep_first(df, list(group), [F.col(order_by).desc_nulls_last(), *tie])

@@ -43,7 +43,7 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _gold(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.service_metrics(_silver(spark, folder))
+    return layers.metrics_from_staging(_staging(spark, folder))
 
 
 # ---------------------------------------------------------------- scalar steps

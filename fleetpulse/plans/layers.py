@@ -61,14 +61,24 @@ def enrich(df: DataFrame, tz: str = "UTC", keep: tuple[str, ...] = ()) -> DataFr
     """
     cal = calendar_parts("timestamp_gps", tz=tz)
     derived = {
-        "coordenadas_validas": flag_bbox("latitude", "longitude"),
-        "delay_segundos": capture_delay("timestamp_gps", "etl_update_date"),
-        "capacidade_total": total_capacity("capacidade_pe", "capacidade_sentado"),
-        "categoria_velocidade": speed_band("velocidade"),
-        **cal,
-        "periodo_dia": day_period("timestamp_gps", tz=tz),
+        "coordenadas_validas": (flag_bbox("latitude", "longitude"), ("latitude", "longitude")),
+        "delay_segundos": (capture_delay("timestamp_gps", "etl_update_date"), ("timestamp_gps", "etl_update_date")),
+        "capacidade_total": (
+            total_capacity("capacidade_pe", "capacidade_sentado"), ("capacidade_pe", "capacidade_sentado")
+        ),
+        "categoria_velocidade": (speed_band("velocidade"), ("velocidade",)),
+        **{name: (expr, ("timestamp_gps",)) for name, expr in cal.items()},
+        "periodo_dia": (day_period("timestamp_gps", tz=tz), ("timestamp_gps",)),
     }
-    silver = [(derived[c].alias(c) if c in derived else F.col(c)) for c in preset.SILVER_COLUMNS]
+    # A projection of staging gets the silver columns its inputs allow.
+    silver = []
+    for c in preset.SILVER_COLUMNS:
+        if c in derived:
+            expr, inputs = derived[c]
+            if all(i in df.columns for i in inputs):
+                silver.append(expr.alias(c))
+        elif c in df.columns:
+            silver.append(F.col(c))
     return df.select(*silver, *keep)
 
 
@@ -91,6 +101,16 @@ def service_metrics(silver: DataFrame) -> DataFrame:
     return aggregate_metrics(filter_valid_positions(silver))
 
 
+def metrics_from_staging(staging: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Service metrics that read only the staging columns they need.
+
+    Text columns such as the route name never reach the deduplication shuffle; the
+    tie-break puts the metric inputs first, so the metrics equal those computed
+    from the full silver table.
+    """
+    return service_metrics(trusted_pings(staging.select(*preset.METRIC_INPUT_COLUMNS), tz=tz))
+
+
 def silver_from_landed(landed: DataFrame, tz: str = "UTC") -> DataFrame:
     """Landed text rows straight to silver."""
     return trusted_pings(staging_pings(landed), tz=tz)
@@ -155,9 +175,7 @@ STAGING_SQL = _staging_select_sql()
 
 _UTC = "timezone('UTC', timestamp_gps)"
 # Copies tied on capture time: ascending staging columns, NULL last.
-_TIE_BREAK_SQL = ", ".join(
-    f"{c} ASC NULLS LAST" for c in preset.STAGING_COLUMNS if c not in ("id_veiculo", "timestamp_gps", "etl_update_date")
-)
+_TIE_BREAK_SQL = ", ".join(f"{c} ASC NULLS LAST" for c in preset.TIE_BREAK_COLUMNS)
 
 SILVER_SQL = f"""
 SELECT id_veiculo, linha, placa, latitude, longitude, velocidade, direcao, sentido, vista,

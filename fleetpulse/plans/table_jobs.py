@@ -26,7 +26,7 @@ from .refresh import newer_than_target, replace_touched_dates, seed_table, upser
 
 
 def _gold_over_landed(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.service_metrics(layers.silver_from_landed(tables.landed_pings(spark, folder)))
+    return layers.metrics_from_staging(layers.staging_pings(tables.landed_pings(spark, folder)))
 
 
 # ---------------------------------------------------------------- landed files

@@ -135,6 +135,37 @@ GOLD_COLUMNS = (
     "etl_update_date",
 )
 
+# Copies of a fix captured at the same time are ranked by these columns, ascending:
+# the metric inputs first, so a job that reads only them keeps the same metric values.
+TIE_BREAK_COLUMNS = (
+    "linha",
+    "latitude",
+    "longitude",
+    "velocidade",
+    "hodometro",
+    "capacidade_pe",
+    "capacidade_sentado",
+    "sentido",
+    "vista",
+    "placa",
+    "direcao",
+    "ignicao",
+    "id_migracao_trajeto",
+)
+# Staging columns the service metrics need.
+METRIC_INPUT_COLUMNS = (
+    "id_veiculo",
+    "timestamp_gps",
+    "etl_update_date",
+    "linha",
+    "latitude",
+    "longitude",
+    "velocidade",
+    "hodometro",
+    "capacidade_pe",
+    "capacidade_sentado",
+)
+
 # A ping is identified by its vehicle and GPS fix time.
 PING_KEY = ("id_veiculo", "timestamp_gps")
 # Gold is keyed by day, line and time-of-day period.

@@ -34,3 +34,13 @@ def test_day_filter_prunes_silver_partitions(spark, sf_small, tmp_path):
     filters = re.search(r"PartitionFilters: \[([^\]]*)\]", plan).group(1)
     assert "data_gps" in filters and "2026-05-08" in filters
     assert day.count() == spark.read.parquet(f"{path}/data_gps=2026-05-08").count()
+
+
+def test_metrics_scan_reads_only_metric_inputs(spark, sf_small):
+    import re
+
+    from fleetpulse.plans import jobs
+
+    plan = _plan(jobs._gold(spark, sf_small))
+    schemas = re.findall(r"ReadSchema: (struct<[^\n]*)", plan)
+    assert schemas and all("vista" not in s and "placa" not in s for s in schemas)
