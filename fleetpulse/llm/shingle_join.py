@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
@@ -181,9 +181,11 @@ def tree_pairs(ids: np.ndarray, group: np.ndarray, points: np.ndarray, cross: np
 def _missing_pairs(shared: DataFrame, found: DataFrame, signed: DataFrame) -> DataFrame:
     """Pairs that share a rare shingle but are not yet in one component, as far as their counts allow."""
     kind = _type(signed)
-    open_ = shared.where("texts > 2").select("shingle", "id").join(found, "id", "left")
+    open_ = shared.select("shingle", "id").join(found, "id", "left")
     open_ = open_.select("shingle", "id", F.coalesce("component", "id").alias("component"))
-    split = open_.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("shingle")
+    # Two texts alone were compared before.
+    span = [F.count("*").alias("texts"), F.min("component").alias("x"), F.max("component").alias("y")]
+    split = open_.groupBy("shingle").agg(*span).where("texts > 2 and x < y").select("shingle")
     blocks = block_pairs(open_.join(split, "shingle"), ["shingle"], "id", BLOCK).join(signed.select("id", "counts"), "id")
     keys = ["shingle", "i", "j"]
     blocks = blocks.repartition(*keys).sortWithinPartitions(*keys)
@@ -237,18 +239,21 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # Of equal sets one text stands for all: the smallest id.
     filled = signed.where("n > 0 and id is not null")
     first = filled.groupBy("key", "n").agg(F.min("id").alias("id"))
-    single = filled.join(first, ["key", "n", "id"], "left_semi").dropDuplicates(["id", "key"])
-
-    postings = single.select("id", "n", F.explode("rare").alias("shingle"))
-    hub = F.pmod(F.xxhash64("shingle"), F.lit(HUBS))
-    lead = F.min(F.struct(F.xxhash64("id", hub), "id", "n"))
-    leads = postings.groupBy("shingle").agg(lead.alias("hub"), F.count("*").alias("texts")).where("texts > 1")
-    postings.join(leads, "shingle").write.parquet(f"{path}/shared")
+    single = filled.select("id", "key", "n", "counts").join(first, ["key", "n", "id"], "left_semi").dropDuplicates(["id", "key"])
+
+    # The only shuffle of all rare shingles; most belong to one text and end here.
+    same = Window.partitionBy("shingle")
+    postings = filled.select("key", F.explode("rare").alias("shingle"))
+    postings = postings.withColumn("low", F.min("key").over(same)).withColumn("high", F.max("key").over(same))
+    postings = postings.where("low < high").select("shingle", "key").distinct()
+    postings.join(first, "key").select("shingle", "id", "n").write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
 
+    lead = F.min(F.struct(F.xxhash64("id", F.pmod(F.xxhash64("shingle"), F.lit(HUBS))), "id", "n"))
+    leads = shared.groupBy("shingle").agg(lead.alias("hub"))
     close = 4 * F.least("n", "hub.n") >= 3 * F.greatest("n", "hub.n")
-    pairs = shared.where(close & (F.col("id") != F.col("hub.id"))).select(F.col("hub.id").alias("a"), F.col("id").alias("b"))
-    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    pairs = shared.join(leads, "shingle").where(close & (F.col("id") != F.col("hub.id")))
+    pairs = pairs.select(F.greatest("hub.id", "id").alias("a"), F.least("hub.id", "id").alias("b"))
     links = verify(pairs, single, rows)
     found = connected_components(links)
     missing = _missing_pairs(shared, found, single)
