@@ -22,9 +22,7 @@ from .graph import block_pairs, connected_components
 
 WORDS = 5
 #: Groups that shingles are counted in over the whole corpus, to tell the rare ones, and in each text.
-LOAD_BITS, COUNT_BITS = 20, 6
-#: Texts that each shingle's texts are compared with first; the rest only where links are missing.
-HUBS = 6
+LOAD_BITS, COUNT_BITS = 20, 8
 #: Texts in a leaf of a tree, and in a block of a shingle that very many texts share.
 LEAF, BLOCK = 16, 2000
 _SLICES = 64
@@ -90,7 +88,7 @@ def signatures(rows: DataFrame, loads: np.ndarray) -> DataFrame:
                 rare = keys[order[: n - -(-3 * n // 4) + 1]] if n else keys
                 counts = np.bincount((keys & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64), minlength=1 << COUNT_BITS)
                 total = int(arrays.scramble(keys).sum(dtype=np.uint64).astype(np.int64)) if n else 0
-                out.append((n, total, counts.astype("<u4").tobytes(), rare.view(np.int64)))
+                out.append((n, total, counts.astype("<u2" if n < 1 << 16 else "<u4").tobytes(), rare.view(np.int64)))
             yield pd.concat([part[["id"]], pd.DataFrame(out, columns=["n", "key", "counts", "rare"], index=part.index)], axis=1)
 
     return rows.mapInPandas(sign, f"id {_type(rows)}, n int, key long, counts binary, rare array<long>")
@@ -100,6 +98,12 @@ def _type(rows: DataFrame) -> str:
     return rows.schema["id"].dataType.simpleString()
 
 
+def _points(counts: pd.Series) -> np.ndarray:
+    """Count vectors as a matrix; those of very long texts are stored in wider numbers."""
+    narrow = 2 << COUNT_BITS
+    return np.stack([np.frombuffer(c, "<u2" if len(c) == narrow else "<u4").astype(np.int32) for c in counts])
+
+
 def verify(pairs: DataFrame, signed: DataFrame, rows: DataFrame) -> DataFrame:
     """The distinct pairs ``(a, b)`` that are similar: by the bound on counts, then by their shingles."""
     spark = rows.sparkSession
@@ -108,7 +112,7 @@ def verify(pairs: DataFrame, signed: DataFrame, rows: DataFrame) -> DataFrame:
     def bounded(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             if len(part):
-                x, y = (np.frombuffer(b"".join(part[c]), "<u4").reshape(len(part), -1) for c in ("x", "y"))
+                x, y = _points(part.x), _points(part.y)
                 good = linked(np.minimum(x, y).sum(axis=1), x.sum(axis=1), y.sum(axis=1))
                 yield part.loc[good, ["a", "b"]]
 
@@ -128,10 +132,13 @@ def verify(pairs: DataFrame, signed: DataFrame, rows: DataFrame) -> DataFrame:
         needed[np.arange(at, at + len(part)) % len(needed)] |= part.astype(bool)
     needed = np.packbits(needed)
 
+    @F.pandas_udf("boolean")
+    def is_needed(bit: pd.Series) -> pd.Series:
+        bit = bit.to_numpy()
+        return pd.Series((needed[bit >> 3] >> (7 - (bit & 7)) & 1).astype(bool))
+
     def sets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            bit = part.bit.to_numpy()
-            part = part[(needed[bit >> 3] >> (7 - (bit & 7)) & 1).astype(bool)]
             yield part[["id"]].assign(keys=[k.tobytes() for k in shingles(part.text.tolist())])
 
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,8 +150,8 @@ def verify(pairs: DataFrame, signed: DataFrame, rows: DataFrame) -> DataFrame:
                 good.append(linked(int((both[1:] == both[:-1]).sum()), len(x), len(y)))
             yield part.loc[np.array(good, bool), ["a", "b"]]
 
-    bit = F.pmod(F.xxhash64("id"), F.lit(1 << 23)).alias("bit")
-    found = rows.select("id", "text", bit).mapInPandas(sets, f"id {kind}, keys binary")
+    bit = F.coalesce(F.pmod(F.xxhash64("id"), F.lit(1 << 23)), F.lit(0))
+    found = rows.where("id is not null").where(is_needed(bit)).mapInPandas(sets, f"id {kind}, keys binary")
     x, y = (found.select(F.col("id").alias(a), F.col("keys").alias(c)) for a, c in (("a", "x"), ("b", "y")))
     return pairs.join(x, "a").join(y, "b").mapInPandas(compare, f"a {kind}, b {kind}").checkpoint()
 
@@ -204,7 +211,7 @@ def _missing_pairs(shared: DataFrame, found: DataFrame, signed: DataFrame) -> Da
             rest = None if last else part.iloc[edges[-2] :]
             ids, group = part.id.to_numpy(), part.component.to_numpy()
             side = (part.own == part.i).to_numpy()
-            points = np.frombuffer(b"".join(part.counts), "<u4").reshape(len(part), -1).astype(np.int32)
+            points = _points(part.counts)
             a, b = [ids[:0]], [ids[:0]]
             for s, e in zip(done[:-1], done[1:], strict=True):
                 mixed = None if key[s][1] == key[s][2] else side[s:e]
@@ -249,15 +256,17 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     postings.join(first, "key").select("shingle", "id", "n").write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
 
-    lead = F.min(F.struct(F.xxhash64("id", F.pmod(F.xxhash64("shingle"), F.lit(HUBS))), "id", "n"))
-    leads = shared.groupBy("shingle").agg(lead.alias("hub"))
+    # The texts of a shingle are first compared with the one that shares most of its own
+    # rare shingles, likely the original of its copies; the others only where links are missing.
+    central = shared.groupBy("id").agg((F.count("*") / F.first("n")).alias("central"))
+    hub = F.max(F.struct("central", F.xxhash64("id"), "id", "n")).alias("hub")
+    leads = shared.join(central, "id").groupBy("shingle").agg(hub)
     close = 4 * F.least("n", "hub.n") >= 3 * F.greatest("n", "hub.n")
     pairs = shared.join(leads, "shingle").where(close & (F.col("id") != F.col("hub.id")))
     pairs = pairs.select(F.greatest("hub.id", "id").alias("a"), F.least("hub.id", "id").alias("b"))
     links = verify(pairs, single, rows)
     found = connected_components(links)
-    missing = _missing_pairs(shared, found, single)
-    links = links.unionAll(verify(missing, single, rows))
+    links = links.unionAll(verify(_missing_pairs(shared, found, single), single, rows))
     found = connected_components(links)
 
     groups = first.join(found, "id", "left").select("key", "n", F.coalesce("component", "id").alias("component"))
