@@ -104,6 +104,17 @@ def _points(counts: pd.Series) -> np.ndarray:
     return np.stack([np.frombuffer(c, "<u2" if len(c) == narrow else "<u4").astype(np.int32) for c in counts])
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash, enough to compare two texts."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view("<u8")[:, 0]
+
+
 def verify(pairs: DataFrame, signed: DataFrame, rows: DataFrame) -> DataFrame:
     """The distinct pairs ``(a, b)`` that are similar: by the bound on counts, then by their shingles."""
     spark = rows.sparkSession
@@ -139,19 +150,21 @@ def verify(pairs: DataFrame, signed: DataFrame, rows: DataFrame) -> DataFrame:
 
     def sets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            yield part[["id"]].assign(keys=[k.tobytes() for k in shingles(part.text.tolist())])
+            yield part[["id"]].assign(keys=[_packed(k) for k in shingles(part.text.tolist())])
 
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             good = []
             for x, y in zip(part.x, part.y, strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                x, y = _unpacked(x), _unpacked(y)
                 both = np.sort(np.concatenate((x, y)))
                 good.append(linked(int((both[1:] == both[:-1]).sum()), len(x), len(y)))
             yield part.loc[np.array(good, bool), ["a", "b"]]
 
     bit = F.coalesce(F.pmod(F.xxhash64("id"), F.lit(1 << 23)), F.lit(0))
     found = rows.where("id is not null").where(is_needed(bit)).mapInPandas(sets, f"id {kind}, keys binary")
+    found.write.parquet(f"{path}-sets")
+    found = spark.read.parquet(f"{path}-sets")
     x, y = (found.select(F.col("id").alias(a), F.col("keys").alias(c)) for a, c in (("a", "x"), ("b", "y")))
     return pairs.join(x, "a").join(y, "b").mapInPandas(compare, f"a {kind}, b {kind}").checkpoint()
 
