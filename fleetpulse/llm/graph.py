@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each job as it ends.
+
+    For work in many steps that stores each step's result on shared storage: nothing
+    reads the files again, and they would fill the executors' disks until the end.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every end of an edge ``(a, b)``; the component is its smallest id.
 

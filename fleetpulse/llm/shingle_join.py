@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from . import arrays
-from .graph import block_pairs, connected_components
+from .graph import block_pairs, brief_shuffles, connected_components
 
 WORDS = 5
 #: Groups that shingles are counted in over the whole corpus, to tell the rare ones, and in each text.
@@ -250,6 +250,11 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ones. Ids must be numbers; rows without one stand alone, and rows that share one
     count as one text.
     """
+    with brief_shuffles(docs.sparkSession):
+        return _similar_texts(docs, id_col, text_col)
+
+
+def _similar_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     path = scratch_path(spark, "shingles")
