@@ -15,7 +15,7 @@ _POSITION = np.uint64(0xD6E8FEB86659FD93)
 _FOLD = np.uint64(32)
 
 
-def chunks(texts: Sequence[str], limit: int = 1_000_000) -> Iterator[slice]:
+def chunks(texts: Sequence[str], limit: int = 300_000) -> Iterator[slice]:
     """Slices of consecutive texts of about ``limit`` characters; a longer text stands alone, whole."""
     start = size = 0
     for i, text in enumerate(texts):

@@ -51,7 +51,9 @@ def shingles(texts: list[str]) -> Iterator[np.ndarray]:
 
 def _batches(parts: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
     for part in parts:
-        yield part, list(shingles(part.text.tolist()))
+        texts = part.text.tolist()
+        for piece in arrays.chunks(texts):
+            yield part.iloc[piece], list(shingles(texts[piece]))
 
 
 def corpus_loads(rows: DataFrame) -> np.ndarray:
