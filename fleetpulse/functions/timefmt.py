@@ -15,14 +15,19 @@ from .. import preset
 from .._util import col as _col
 
 
+#: Timestamps are microseconds in 64 bits; a few days are left for offsets.
+_LAST_MS = 2**63 / 1000 - 1e9
+
+
 def _wall_clock(ts, tz: str) -> Column:
     c = _col(ts)
     return c if tz == "UTC" else F.from_utc_timestamp(c, tz)
 
 
 def epoch_ms_to_instant(ms) -> Column:
-    """Instant ``ms`` milliseconds after 1970-01-01 UTC."""
-    return F.timestamp_millis(_col(ms))
+    """Instant ``ms`` milliseconds after 1970-01-01 UTC; NULL beyond the range of timestamps."""
+    c = _col(ms)
+    return F.when(F.abs(c.cast("double")) < _LAST_MS, F.timestamp_millis(c))
 
 
 def _fraction_suffix(ts: Column) -> Column:

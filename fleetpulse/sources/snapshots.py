@@ -22,6 +22,8 @@ REASON_NO_RECORDS = "no_records"
 REASON_NO_ID = "no_id"
 REASON_NO_TIME = "no_time"
 
+_END = "end of body"
+
 _TEXT_FIELDS = {"id_veiculo", "linha", "sentido", "vista", "placa"}
 _LONG_FIELDS = {"ignicao", "capacidade_pe", "capacidade_sentado", "id_migracao_trajeto"}
 _DOUBLE_FIELDS = {"latitude", "longitude", "velocidade", "direcao", "hodometro"}
@@ -30,14 +32,13 @@ _DOUBLE_FIELDS = {"latitude", "longitude", "velocidade", "direcao", "hodometro"}
 def parsed_body(body: str = "body") -> Column:
     """The body as VARIANT, or NULL when it is not one complete JSON document.
 
-    The JSON reader stops after the first value, so a body with trailing text is
-    also rejected: an array must end with ``]`` and an object with ``}``.
+    The JSON reader stops after the first value. The body is therefore parsed as the
+    first of two array elements: only if nothing else follows it is the second one the
+    known end mark, and the last.
     """
-    b = F.col(body)
-    t = F.trim(b)
-    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
-    closed = F.when(first == "[", last == "]").when(first == "{", last == "}").otherwise(F.lit(True))
-    return F.when(closed, F.try_parse_json(b))
+    both = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get(both, "$[1]", "string") == _END) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def poll_status(body: str = "body", error: str = "error") -> Column:
@@ -115,7 +116,9 @@ def explode_snapshot(polls: DataFrame) -> DataFrame:
 
 
 def _text(record: Column, key: str) -> Column:
-    return F.try_variant_get(record, f"$.{key}", "string")
+    kind = F.schema_of_variant(F.try_variant_get(record, f"$.{key}", "variant"))
+    # Objects, arrays and booleans would otherwise turn into their JSON text.
+    return F.when(~kind.rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.try_variant_get(record, f"$.{key}", "string"))
 
 
 def _number(record: Column, key: str, type_name: str) -> Column:
