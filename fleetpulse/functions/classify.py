@@ -40,5 +40,5 @@ def speed_band(speed, edges=preset.SPEED_EDGES) -> Column:
 
 
 def total_capacity(standing, seated) -> Column:
-    """Standing plus seated capacity; NULL when either is unknown."""
-    return _col(standing) + _col(seated)
+    """Standing plus seated capacity; NULL when either is unknown or the sum is too large."""
+    return F.try_add(_col(standing), _col(seated))

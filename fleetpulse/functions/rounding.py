@@ -2,7 +2,8 @@
 
 Means of doubles are accumulated as decimals, so ``round(mean, 2)`` rounds the
 exact mean of the values as written (half away from zero) instead of a binary
-approximation that can fall on either side of a tie. Any NaN input makes the
+approximation that can fall on either side of a tie. Groups that hold a value too large
+for that are averaged as doubles. Any NaN input makes the
 result NaN, as IEEE arithmetic does.
 """
 
@@ -25,7 +26,10 @@ def has_nan(x) -> Column:
 def mean_rounded(x, places: int = 2, nan_aware: bool = True) -> Column:
     """Aggregate: mean of non-NULL inputs rounded half away from zero; NULL when none."""
     c = _col(x)
-    exact = F.round(F.avg(c.try_cast(_EXACT)), places).cast("double")
+    exact = c.try_cast(_EXACT)
+    # One value beyond the decimal's range makes the whole mean a binary one.
+    fits = F.count(exact) == F.count(c)
+    exact = F.when(fits, F.round(F.avg(exact), places).cast("double")).otherwise(F.round(F.avg(c), places))
     if not nan_aware:
         return exact
     return F.when(has_nan(c), F.lit(float("nan"))).otherwise(exact)

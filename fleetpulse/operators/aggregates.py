@@ -51,10 +51,10 @@ def delay_stats(delay: str = "delay_segundos") -> list[Column]:
 
 
 def capacity_stats(capacity: str = "capacidade_total") -> list[Column]:
-    """Unrounded mean and sum of total capacity, per ping."""
+    """Unrounded mean and sum of total capacity, per ping; a sum too large is NULL."""
     return [
         F.avg(F.col(capacity)).alias("capacidade_media_frota"),
-        F.sum(F.col(capacity)).alias("capacidade_total_frota"),
+        F.try_sum(F.col(capacity)).alias("capacidade_total_frota"),
     ]
 
 
