@@ -293,6 +293,32 @@ def best_decisions(decisions: DataFrame) -> DataFrame:
     )
 
 
+def number_batches(meta: DataFrame, size: int, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Batches of ``size`` consecutive polls of a feed, without an age limit.
+
+    A poll's place in its feed is the number of polls in earlier chunks, from one small
+    row for each chunk, plus its place in its own chunk.
+    """
+    rows = meta.withColumn("chunk", chunk_of(F.col("t_us"), chunk_seconds))
+    earlier = Window.partitionBy("feed_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("feed_id", "chunk").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    inside = Window.partitionBy("feed_id", "chunk").orderBy("t_us", "poll_id")
+    rows = rows.withColumn("place", F.row_number().over(inside) - 1).join(counts, ["feed_id", "chunk"])
+    rows = rows.withColumn("batch", F.floor((F.col("before") + F.col("place")) / size))
+    batch = Window.partitionBy("feed_id", "batch")
+    full = F.count(F.lit(1)).over(batch) == size
+    rows = rows.withColumn("full", full).withColumn("first_us", F.min("t_us").over(batch))
+    return rows.select(
+        "feed_id",
+        "poll_id",
+        F.timestamp_micros("t_us").alias("captured_at"),
+        F.when(F.col("full"), F.lit(BATCHED)).otherwise(F.lit(PENDING)).alias("status"),
+        F.when(F.col("full"), F.timestamp_micros("first_us")).alias("batch_start"),
+        F.lit(None).cast("timestamp").alias("evicted_at"),
+    )
+
+
 def assign_batches(
     polls: DataFrame,
     size: int = preset.BATCH_SIZE,
@@ -307,10 +333,10 @@ def assign_batches(
     ``polls`` must hold one row per good poll. Output columns: ``feed_id, poll_id,
     captured_at, status, batch_start, evicted_at``.
     """
-    if max_age_seconds is None:
-        return assign_batches_by_session(polls, size, None, feed, poll, captured)
     meta = polls.select(
         F.col(feed).alias("feed_id"), F.col(poll).alias("poll_id"), F.unix_micros(F.col(captured)).alias("t_us")
     )
+    if max_age_seconds is None:
+        return number_batches(meta, size, chunk_seconds)
     decisions, _ = chunk_scan(meta, size, max_age_seconds, chunk_seconds)
     return best_decisions(decisions)
