@@ -104,7 +104,8 @@ def materialize_table(
     if keys:
         order = [F.col(k).asc_nulls_last() for k in keys]
         df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = df.write.mode("overwrite").format("parquet")
+    # Replacing a table also removes partitions that the new rows lack.
+    writer = df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if location is not None:
