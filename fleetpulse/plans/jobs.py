@@ -8,7 +8,10 @@ and return the table read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import preset
@@ -263,9 +266,12 @@ def top_services_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_layer_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten silver rows for a quick look."""
+    """Ten silver rows for a quick look: ten keys are picked first, then only their copies are cleaned."""
     prepare(spark)
-    return preview_layer(_silver(spark, folder)).select("id_veiculo", "timestamp_gps", "categoria_velocidade")
+    staging = _staging(spark, folder)
+    keys = preview_layer(require_not_null(staging).select(*preset.PING_KEY).distinct())
+    silver = layers.trusted_pings(staging.join(F.broadcast(keys), list(preset.PING_KEY), "left_semi"))
+    return silver.select("id_veiculo", "timestamp_gps", "categoria_velocidade")
 
 
 # ---------------------------------------------------------------- reports
@@ -314,6 +320,8 @@ def reporting_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- data quality
 
+ALL_RULES = ("not_null", "accepted_values", "unique_combination")
+
 
 def _layers(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Staging, silver and gold, each written once and read back, so many checks reuse them."""
@@ -332,7 +340,7 @@ def check_not_null_job(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve declared not-null checks over staging, silver and gold; violating rows are written."""
     prepare(spark)
     frames = _layers(spark, folder)
-    write_violations(frames, scratch_path(spark, "not-null-violations"), not_null_only=True)
+    write_violations(frames, scratch_path(spark, "not-null-violations"), ["not_null"])
     parts = [
         quality.not_null_failures(frames[layer], cols).select(
             F.lit(layer).alias("table_name"), "column_name", F.col("failures").cast("bigint")
@@ -343,9 +351,13 @@ def check_not_null_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_accepted_values_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver values outside the accepted lists of flag, speed band and period."""
+    """Silver values outside the accepted lists of flag, speed band and period; violating rows are written."""
     prepare(spark)
-    return quality.accepted_values_failures(_silver(spark, folder), preset.ACCEPTED_VALUES_RULES)
+    path = scratch_path(spark, "silver")
+    _silver(spark, folder).write.parquet(path)
+    silver = spark.read.parquet(path)
+    write_violations({"silver": silver}, scratch_path(spark, "accepted-values-violations"), ["accepted_values"])
+    return quality.accepted_values_failures(silver, preset.ACCEPTED_VALUES_RULES)
 
 
 def check_unique_combination_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,32 +366,37 @@ def check_unique_combination_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_combinations(_staging(spark, folder), list(preset.PING_KEY))
 
 
-def write_violations(frames: dict[str, DataFrame], root: str, not_null_only: bool = False) -> None:
-    """Write the violating rows of the declared checks in one job, partitioned by check.
+def write_violations(frames: dict[str, DataFrame], root: str, rules: Sequence[str] = ALL_RULES) -> None:
+    """Write the rows of the given layers that violate declared checks, partitioned by check.
 
-    Rows of different layers are aligned by column name (absent columns NULL) and
-    tagged with ``check_layer``, ``check_rule`` and ``check_column``.
+    Each layer is read once: every row is tagged with the checks that it fails
+    (``check_layer``, ``check_rule``, ``check_column``) and appears once for each. Rows of
+    different layers are aligned by column name (absent columns NULL).
     """
-    parts = []
-
-    def tag(df: DataFrame, layer: str, rule: str, column: str) -> DataFrame:
-        return df.select(
-            F.lit(layer).alias("check_layer"), F.lit(rule).alias("check_rule"), F.lit(column).alias("check_column"),
-            *df.columns,
-        )
-
-    for layer, cols in preset.NOT_NULL_RULES:
-        for c in cols:
-            parts.append(tag(quality.not_null_violations(frames[layer], c), layer, "not_null", c))
-    if not not_null_only:
-        for c, values in preset.ACCEPTED_VALUES_RULES:
-            parts.append(tag(quality.accepted_values_violations(frames["silver"], c, values), "silver",
-                             "accepted_values", c))
-        repeated = quality.repeated_combinations(frames["silver"], list(preset.PING_KEY))
-        parts.append(tag(repeated, "silver", "unique_combination", ",".join(preset.PING_KEY)))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p, allowMissingColumns=True)
+    failing: dict[str, list[Column]] = {layer: [] for layer in frames}
+
+    def fails(layer: str, rule: str, column: str, condition: Column) -> None:
+        if layer in frames and rule in rules:
+            check = F.struct(F.lit(layer).alias("layer"), F.lit(rule).alias("rule"), F.lit(column).alias("column"))
+            failing[layer].append(F.when(condition, check))
+
+    for layer, columns in preset.NOT_NULL_RULES:
+        for c in columns:
+            fails(layer, "not_null", c, F.col(c).isNull())
+    for c, values in preset.ACCEPTED_VALUES_RULES:
+        fails("silver", "accepted_values", c, ~F.col(c).isin(*values))
+
+    def tagged(df: DataFrame, check: Column) -> DataFrame:
+        rows = df.select(check.alias("check"), *df.columns)
+        tags = [F.col(f"check.{x}").alias(f"check_{x}") for x in ("layer", "rule", "column")]
+        return rows.select(*tags, *df.columns)
+
+    parts = [tagged(frames[k], F.explode(F.array_compact(F.array(*v)))) for k, v in failing.items() if v]
+    if "unique_combination" in rules:
+        values = {"layer": "silver", "rule": "unique_combination", "column": ",".join(preset.PING_KEY)}
+        key = F.struct(*[F.lit(v).alias(k) for k, v in values.items()])
+        parts.append(tagged(quality.repeated_combinations(frames["silver"], list(preset.PING_KEY)), key))
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     union.write.mode("overwrite").partitionBy("check_layer", "check_rule", "check_column").parquet(root)
 
 

@@ -84,7 +84,7 @@ def enrich(df: DataFrame, tz: str = "UTC", keep: tuple[str, ...] = ()) -> DataFr
 
 def trusted_pings(staging: DataFrame, tz: str = "UTC") -> DataFrame:
     """Silver: pings with id, position and fix time, one per (vehicle, fix), latest capture wins."""
-    return dedup_latest(enrich(require_not_null(staging), tz=tz))
+    return enrich(dedup_latest(require_not_null(staging)), tz=tz)
 
 
 def aggregate_metrics(silver: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,11 +99,20 @@ def scan_day_job(spark: SparkSession, folder: str) -> DataFrame:
     return runs.select("run_id", scan_folder().alias("folder"))
 
 
+def in_folders(landed: DataFrame, first, last) -> DataFrame:
+    """Rows of the day folders from ``first`` to ``last``: a range of paths that the file scan can skip by."""
+    if first is None:
+        return landed.limit(0)
+    low, high = (f"{preset.LANDING_ROOT}/{day:%Y/%m/%d}/" for day in (first, last))
+    return landed.filter((F.col("arquivo") >= low) & (F.col("arquivo") < high[:-1] + "0"))
+
+
 def day_scan_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per refresh run: the folder date it reads, and the files and pings landed in it."""
     prepare(spark)
     runs = tables.refresh_runs(spark, folder).select("run_id", local_date(F.col("run_started_at")).alias("scan_date"))
-    landed = tables.landed_pings(spark, folder).select(folder_date().alias("scan_date"), "arquivo")
+    first, last = runs.agg(F.min("scan_date"), F.max("scan_date")).first()
+    landed = in_folders(tables.landed_pings(spark, folder), first, last).select(folder_date().alias("scan_date"), "arquivo")
     # One row per folder day: the join below matches each run with one small row.
     per_day = landed.groupBy("scan_date").agg(
         F.count_distinct("arquivo").alias("files"), F.count(F.lit(1)).alias("pings")
@@ -168,10 +179,14 @@ def backfill(spark: SparkSession, landed: DataFrame, target_path: str, folder_da
     Silver keeps the source file of each kept copy, so the touched dates are the
     GPS days of silver rows whose surviving copy came from the folder.
     """
-    typed = landed.select("arquivo", *[e.alias(c) for c, e in layers.staging_columns().items()])
-    silver = layers.enrich(dedup_latest(require_not_null(typed)), keep=("arquivo",))
-    day = F.lit(folder_day).cast("date")
-    touched = silver.filter(folder_date() == day).select(F.col("data_gps").alias("data")).distinct()
+    day = date.fromisoformat(folder_day)
+    columns = ["arquivo", *[e.alias(c) for c, e in layers.staging_columns().items()]]
+    # Only the GPS days that the folder holds can change: one value for each calendar day.
+    gps_day = F.to_date("timestamp_gps").alias("day")
+    days = [r[0] for r in require_not_null(in_folders(landed, day, day).select(*columns)).select(gps_day).distinct().collect()]
+    typed = require_not_null(landed.select(*columns)).filter(F.to_date("timestamp_gps").isin(days) if days else F.lit(False))
+    silver = layers.enrich(dedup_latest(typed), keep=("arquivo",))
+    touched = silver.filter(folder_date() == F.lit(day)).select(F.col("data_gps").alias("data")).distinct()
     return replace_touched_dates(spark, target_path, layers.service_metrics(silver.drop("arquivo")), touched)
 
 
