@@ -166,36 +166,49 @@ class Decoder:
         return self.known[word]
 
 
-def _fragments(texts: list[str], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Text and hash of each word and word fragment, all of them or the wanted ones (sorted)."""
+class Wanted:
+    """A set of marks (sorted hashes) to look for, with a cheap first test."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.fragments = np.unique(np.concatenate([keys ^ k for k in TIMES]))
+        self.screen = np.zeros(1 << 20, bool)
+        self.screen[(self.fragments >> np.uint64(44)).astype(np.int64)] = True
+
+    @staticmethod
+    def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Which keys are among the known ones."""
+        if not len(known):
+            return np.zeros(len(keys), bool)
+        return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+
+
+def _fragments(texts: list[str], wanted: Wanted | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of each word and word fragment, all of them or the wanted ones."""
     x = arrays.Texts(texts, fold=True)
     docs, keys = [], []
-    if wanted is not None:
-        screen = np.zeros(1 << 20, bool)
-        screen[(wanted >> np.uint64(44)).astype(np.int64)] = True
     for n in (0, *GRAM_LENGTHS):
         at, key = arrays.grams(x, n) if n else (x.start, x.words())
         if wanted is not None:
-            hit = np.flatnonzero(screen[(key >> np.uint64(44)).astype(np.int64)])
-            hit = hit[np.isin(key[hit], wanted)]
+            hit = np.flatnonzero(wanted.screen[(key >> np.uint64(44)).astype(np.int64)])
+            hit = hit[wanted.among(key[hit], wanted.fragments)]
             at, key = at[hit], key[hit]
         docs.append(x.owner(at))
         keys.append(key)
     return np.concatenate(docs), np.concatenate(keys)
 
 
-def _marks(decoder: Decoder, texts: list[str], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _marks(decoder: Decoder, texts: list[str], wanted: Wanted | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct marks of each text, as text and hash, from its own and its restored words.
 
     A mark says that a fragment occurs at least once, twice or three times: a harmless
     word may begin like a toxic one by chance, but several in one text rarely do.
     """
-    base = None if wanted is None else np.unique(np.concatenate([wanted ^ k for k in TIMES]))
     restored = decoder.restore(texts)
     own = [i for i, t in enumerate(restored) if t]
-    doc, key = _fragments(texts, base)
+    doc, key = _fragments(texts, wanted)
     if own:
-        more, keys = _fragments([restored[i] for i in own], base)
+        more, keys = _fragments([restored[i] for i in own], wanted)
         doc, key = np.concatenate((doc, np.array(own)[more])), np.concatenate((key, keys))
     order = np.lexsort((key, doc))
     doc, key = doc[order], key[order]
@@ -205,7 +218,7 @@ def _marks(decoder: Decoder, texts: list[str], wanted: np.ndarray | None = None)
     doc = np.concatenate([doc[first[count > k]] for k in range(len(TIMES))])
     key = np.concatenate([key[first[count > k]] ^ times for k, times in enumerate(TIMES)])
     if wanted is not None:
-        hit = np.isin(key, wanted)
+        hit = wanted.among(key, wanted.keys)
         doc, key = doc[hit], key[hit]
     return doc, key
 
@@ -261,11 +274,11 @@ def learn(sample: DataFrame, decoder: Decoder) -> Lexicon:
     keys, marked = found.key.to_numpy().view(np.uint64)[order], found.n.to_numpy()[order]
 
     def clean_counts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(keys), np.int64)
+        total, wanted = np.zeros(len(keys), np.int64), Wanted(keys)
         for part in parts:
             texts = part.text.tolist()
             for piece in arrays.chunks(texts):
-                total += np.bincount(np.searchsorted(keys, _marks(decoder, texts[piece], keys)[1]), minlength=len(keys))
+                total += np.bincount(np.searchsorted(keys, _marks(decoder, texts[piece], wanted)[1]), minlength=len(keys))
         yield pd.DataFrame({"at": np.flatnonzero(total), "n": total[total > 0]})
 
     clean = np.zeros(len(keys))
@@ -276,10 +289,11 @@ def learn(sample: DataFrame, decoder: Decoder) -> Lexicon:
     keys, marked, clean = keys[good], marked[good], clean[good]
 
     def members(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        wanted = Wanted(keys)
         for part in parts:
             texts = part.text.tolist()
             for piece in arrays.chunks(texts):
-                doc, key = _marks(decoder, texts[piece], keys)
+                doc, key = _marks(decoder, texts[piece], wanted)
                 yield pd.DataFrame({"id": part.id.to_numpy()[piece][doc], "at": np.searchsorted(keys, key).astype(np.int32)})
 
     id_type = sample.schema["id"].dataType.simpleString()
@@ -302,12 +316,13 @@ def toxicity(
     lexicon = learn(training_rows(docs, labels, label, MAX_TRAINING_ROWS, id_col, text_col), decoder)
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        wanted = Wanted(lexicon.keys)
         for part in parts:
             texts = part.text.tolist()
             for piece in arrays.chunks(texts):
                 score = np.full(piece.stop - piece.start, lexicon.rest)
                 if len(lexicon.keys):
-                    doc, key = _marks(decoder, texts[piece], lexicon.keys)
+                    doc, key = _marks(decoder, texts[piece], wanted)
                     np.maximum.at(score, doc, lexicon.precision[np.searchsorted(lexicon.keys, key)])
                 yield part.iloc[piece][["id"]].assign(score=score)
 
