@@ -8,6 +8,8 @@ documents, and different ones stay different.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ PATTERNS = {
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def permute(left: Column, right: Column, halves: tuple[Column, Column], key: str) -> Column:
     """``(left, right)`` permuted over all pairs below ``halves``: a Feistel network with sums."""
     a, b = halves
@@ -46,11 +53,15 @@ def permute(left: Column, right: Column, halves: tuple[Column, Column], key: str
 
 def permute_digits(digits: Column, key: str) -> Column:
     """Another string of as many digits (up to 36)."""
-    size = F.length(digits)
-    half = F.floor(size / 2).cast("int")
-    limits = [F.rpad(F.lit("1"), n + 1, "0").cast("long") for n in (half, size - half)]
-    out = permute(F.substring(digits, F.lit(1), half), F.substring(digits, half + 1, size), (limits[0], limits[1]), key)
-    return F.concat(F.lpad(out.left.cast("string"), half, "0"), F.lpad(out.right.cast("string"), size - half, "0"))
+
+    def run(digits: Column) -> Column:
+        size = F.length(digits)
+        half = F.floor(size / 2).cast("int")
+        limits = [F.rpad(F.lit("1"), n + 1, "0").cast("long") for n in (half, size - half)]
+        out = permute(F.substring(digits, F.lit(1), half), F.substring(digits, half + 1, size), (limits[0], limits[1]), key)
+        return let(out, lambda x: F.concat(F.lpad(x.left.cast("string"), half, "0"), F.lpad(x.right.cast("string"), size - half, "0")))
+
+    return let(digits, run)
 
 
 def check_digit(payload: Column) -> Column:
@@ -67,15 +78,19 @@ def check_digit(payload: Column) -> Column:
 
 def in_format(value: Column, digits: Column) -> Column:
     """The value with its digits replaced in order, and everything else in place."""
+    start = F.struct(F.lit(0).alias("used"), F.lit("").alias("text"))
+
+    def fill(digits: Column) -> Column:
+        def put(done: Column, char: Column) -> Column:
+            is_digit = char.between("0", "9")
+            return F.struct(
+                (done.used + is_digit.cast("int")).alias("used"),
+                F.concat(done.text, F.when(is_digit, F.substring(digits, done.used + 1, F.lit(1))).otherwise(char)).alias("text"),
+            )
 
-    def put(done: Column, char: Column) -> Column:
-        is_digit = char.between("0", "9")
-        return F.struct(
-            (done.used + is_digit.cast("int")).alias("used"),
-            F.concat(done.text, F.when(is_digit, F.substring(digits, done.used + 1, F.lit(1))).otherwise(char)).alias("text"),
-        )
+        return F.aggregate(F.split(value, ""), start, put, lambda x: x.text)
 
-    return F.aggregate(F.split(value, ""), F.struct(F.lit(0).alias("used"), F.lit("").alias("text")), put, lambda x: x.text)
+    return let(digits, fill)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -89,17 +104,17 @@ def pseudonym(value: Column, key: str) -> Column:
     day = F.datediff(value.try_cast("date"), F.lit("1900-01-01").cast("date"))
     a, b = DAY_HALVES
     moved = permute(F.floor(day / b), day % b, (F.lit(a), F.lit(b)), key)
-    date = F.date_add(F.lit("1900-01-01").cast("date"), (moved.left * b + moved.right).cast("int")).cast("string")
+    date = let(moved, lambda x: F.date_add(F.lit("1900-01-01").cast("date"), (x.left * b + x.right).cast("int")).cast("string"))
 
     octet = [F.get(F.split(value, "[.]"), F.lit(i)).cast("long") for i in range(4)]
     pair = permute(octet[0] * 256 + octet[1], octet[2] * 256 + octet[3], (F.lit(65536), F.lit(65536)), key)
-    address = F.concat_ws(".", *[F.floor(x / 256) if high else x % 256 for x in (pair.left, pair.right) for high in (1, 0)])
+    address = let(pair, lambda p: F.concat_ws(".", *[F.floor(x / 256) if high else x % 256 for x in (p.left, p.right) for high in (1, 0)]))
 
     # A country code stays; the ten digits after it change.
     code = F.greatest(size - 10, F.lit(0))
     phone = F.concat(F.substring(digits, F.lit(1), code), permute_digits(F.substring(digits, code + 1, size), key))
     payload = permute_digits(F.substring(digits, F.lit(1), size - 1), key)
-    card = F.concat(payload, check_digit(payload))
+    card = let(payload, lambda x: F.concat(x, check_digit(x)))
 
     return F.coalesce(
         F.when(value.contains("@"), email)
