@@ -318,6 +318,18 @@ def reporting_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.reporting_gaps(_silver(spark, folder))
 
 
+def service_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance covered and vehicles with the ignition on, per day, line and period."""
+    prepare(spark)
+    return reports.service_coverage(_silver(spark, folder))
+
+
+def metrics_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored metrics compared with metrics recomputed from the landed pings."""
+    prepare(spark)
+    return reports.metrics_audit(tables.metrics_target(spark, folder), layers.service_metrics(_silver(spark, folder)))
+
+
 # ---------------------------------------------------------------- data quality
 
 ALL_RULES = ("not_null", "accepted_values", "unique_combination")

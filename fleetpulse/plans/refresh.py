@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from .. import preset
 from ..session import scratch_path
-from ..sources.storage import table_exists, write_partitioned
+from ..sources.storage import stored_once, table_exists, write_partitioned
+from . import layers
 
 
 def newer_than_target(fresh: DataFrame, target: DataFrame, col: str = "etl_update_date") -> DataFrame:
@@ -170,3 +171,40 @@ def seed_table(spark: SparkSession, source: DataFrame, path: str, day: str = "da
     """Copy an existing table into a partitioned working table at ``path``."""
     write_partitioned(source, path, [day])
     return path
+
+
+def merge_into_silver(spark: SparkSession, landed: DataFrame, silver_path: str, run: str | None = None) -> list:
+    """Merge landed text rows into the silver table by GPS day; return the touched days.
+
+    Only the touched day partitions are read and rewritten; within them the latest
+    capture of each fix wins, so a late but older copy never replaces a newer one.
+    ``run`` names this piece of work: repeated under the same name after a failure, it
+    publishes the days merged before the failure, even if silver lost some of them.
+    """
+    stage = f"{silver_path}__merge/{run or uuid.uuid4().hex}"
+    new = stored_once(spark, f"{stage}/new", lambda: layers.silver_from_landed(landed)).select(*preset.SILVER_COLUMNS)
+    days = _distinct_days(new, "data_gps")
+    if not days:
+        return days
+
+    def merged() -> DataFrame:
+        if not table_exists(spark, silver_path):
+            return new
+        current = spark.read.parquet(silver_path).filter(F.col("data_gps").isin(days))
+        return layers.dedup_latest(current.select(*preset.SILVER_COLUMNS).unionByName(new))
+
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    write_partitioned(stored_once(spark, f"{stage}/merged", merged), silver_path, ["data_gps"], ["linha", "id_veiculo"])
+    return days
+
+
+def refresh_from_landed(
+    spark: SparkSession, landed: DataFrame, silver_path: str, gold_path: str, run: str | None = None
+) -> None:
+    """Merge landed rows into silver, then recompute and replace the metrics of the touched days."""
+    days = merge_into_silver(spark, landed, silver_path, run)
+    if not days:
+        return
+    silver = spark.read.parquet(silver_path).filter(F.col("data_gps").isin(days)).select(*preset.SILVER_COLUMNS)
+    touched = spark.createDataFrame([(d,) for d in days], "data date")
+    replace_touched_dates(spark, gold_path, layers.service_metrics(silver), touched)

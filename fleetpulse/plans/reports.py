@@ -6,11 +6,16 @@ costs one shuffle on its grouping keys with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import preset
 from ..functions import mean_rounded
+from ..functions.geo import distance_m
+from ..functions.rounding import share_percent
 from ..operators.aggregates import gold_groups
 from ..operators.dedup import latest_per_group
 from ..operators.filters import filter_valid_positions
@@ -123,3 +128,49 @@ def reporting_gaps(silver: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFra
         F.max("gap").alias("longest_gap_seconds"),
         F.count_if(F.col("gap") > F.lit(gap_seconds)).alias("gaps_over_limit"),
     )
+
+
+def service_coverage(silver: DataFrame) -> DataFrame:
+    """Distance covered and share of vehicles with the ignition on, per day, line and period.
+
+    A leg between two fixes of a vehicle on one day counts for the group of the later fix.
+    """
+    valid = filter_valid_positions(silver)
+    w = Window.partitionBy("id_veiculo", "data_gps").orderBy("timestamp_gps")
+    leg = distance_m(F.lag("latitude").over(w), F.lag("longitude").over(w), "latitude", "longitude")
+    keys = [F.col("data_gps").alias("data"), "linha", "periodo_dia"]
+    on = F.coalesce(F.col("ignicao") == 1, F.lit(False))
+    legs = valid.select(*keys, "id_veiculo", on.alias("on"), leg.alias("leg"))
+    # One row for each vehicle of a group first, which also makes the counts exact.
+    vehicles = legs.groupBy(*preset.GOLD_KEY, "id_veiculo").agg(F.max("on").alias("on"), F.sum("leg").alias("m"))
+    totals = vehicles.groupBy(*preset.GOLD_KEY).agg(
+        F.count("*").alias("qtd_veiculos"), F.coalesce(F.sum("m") / 1000, F.lit(0.0)).alias("distancia_km"), F.count_if("on").alias("on")
+    )
+    return totals.withColumn("pct_ignicao_ligada", share_percent("on", "qtd_veiculos")).drop("on")
+
+
+def metrics_audit(stored: DataFrame, fresh: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Compare a stored metrics table with recomputed metrics, key by key.
+
+    ``status`` is ``missing``, ``orphan``, ``repeated``, ``different`` or ``equal``, the first
+    that applies. Doubles may differ by ``tolerance``.
+    """
+    keys, values = preset.GOLD_KEY, [c for c in preset.GOLD_COLUMNS if c not in preset.GOLD_KEY]
+    s = stored.groupBy(*keys).agg(F.count("*").alias("n"), F.first(F.struct(*values)).alias("row")).alias("s")
+    f = fresh.select(*keys, F.struct(*values).alias("row")).alias("f")
+    both = s.join(f, reduce(and_, [F.col(f"s.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys]), "full")
+
+    def same(c: str) -> Column:
+        a, b = F.col(f"s.row.{c}"), F.col(f"f.row.{c}")
+        if dict(fresh.dtypes)[c] != "double":
+            return a.eqNullSafe(b)
+        return a.eqNullSafe(b) | F.coalesce(F.abs(a - b) <= tolerance, F.lit(False))
+
+    status = (
+        F.when(F.col("n").isNull(), "missing").when(F.col("f.row").isNull(), "orphan").when(F.col("n") > 1, "repeated")
+        .when(reduce(and_, map(same, values)), "equal").otherwise("different")
+    )
+    return both.select(
+        *[F.coalesce(f"s.{k}", f"f.{k}").alias(k) for k in keys], status.alias("status"),
+        F.coalesce("n", F.lit(0)).alias("stored_rows"), F.col("f.row.total_registros").alias("recomputed_records"),
+    )

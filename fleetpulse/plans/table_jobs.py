@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import preset
@@ -24,7 +24,7 @@ from ..sources.landing import (
 )
 from ..sources.storage import layer_docs, materialize_table, write_partitioned
 from . import layers
-from .refresh import newer_than_target, replace_touched_dates, seed_table, upsert_by_key
+from .refresh import newer_than_target, refresh_from_landed, replace_touched_dates, seed_table, upsert_by_key
 
 
 def _gold_over_landed(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,6 +170,49 @@ def refresh_touched_dates_job(spark: SparkSession, folder: str) -> DataFrame:
     return replace_touched_dates(spark, path, layers.service_metrics(silver), touched)
 
 
+def files_for_runs(runs: DataFrame, files: DataFrame, bad: DataFrame, max_bad: int = preset.MAX_BAD_RECORDS) -> DataFrame:
+    """The landed files that the refresh ``runs`` read.
+
+    A run reads its own day folder as landed by its start, and fails if that holds more
+    than ``max_bad`` bad records. Files only add up, so the last run of a folder that
+    does not fail reads all that the runs before it read. ``bad`` has ``arquivo, bad``.
+    """
+    day = F.regexp_extract("arquivo", r"^[^/]*/\d{4}/\d\d/\d\d/", 0).alias("day")
+    landed = files.select("arquivo", day, F.col("landed_at").alias("at")).join(bad, "arquivo", "left")
+    starts = runs.select(scan_folder().alias("day"), F.col("run_started_at").alias("at"), F.lit(None).cast("long").alias("bad"), F.lit(True).alias("run"))
+    # Files landed at the very start of a run belong to it: a window by range takes equal times in.
+    so_far = Window.partitionBy("day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    events = landed.select("day", "at", "bad", F.lit(False).alias("run")).unionByName(starts)
+    events = events.withColumn("total", F.coalesce(F.sum("bad").over(so_far), F.lit(0)))
+    last = events.where(F.col("run") & (F.col("total") <= max_bad)).groupBy("day").agg(F.max("at").alias("until"))
+    return landed.join(last, "day").where("at <= until").select("arquivo")
+
+
+def refresh_folders(spark: SparkSession, runs: DataFrame, files: DataFrame, silver_path: str, gold_path: str) -> None:
+    """Do the given refresh runs: one as scheduled, or many that were missed.
+
+    Only the runs' own day folders are read; a folder over its allowance of bad records
+    changes nothing. New pings join silver by day, and the metrics of those days are replaced.
+    """
+    day = F.regexp_extract("arquivo", r"^[^/]*/\d{4}/\d\d/\d\d/", 0)
+    files = files.join(runs.select(scan_folder().alias("day")).distinct(), day == F.col("day"), "left_semi")
+    path = scratch_path(spark, "folder-files")
+    parse_csv_text(files).write.parquet(path)
+    parsed = spark.read.parquet(path)
+    bad = parsed.groupBy("arquivo").agg(F.count_if("bad").alias("bad"))
+    good = parsed.join(files_for_runs(runs, files.drop("content"), bad), "arquivo", "left_semi")
+    refresh_from_landed(spark, bind_columns(good), silver_path, gold_path)
+
+
+def run_folder_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every scheduled refresh, from an empty silver table and the stored metrics."""
+    prepare(spark)
+    path = _seeded_target(spark, folder)
+    refresh_folders(spark, tables.refresh_runs(spark, folder), tables.landed_files(spark, folder), scratch_path(spark, "silver"), path)
+    like = tables.metrics_target(spark, folder).select(*preset.GOLD_COLUMNS)
+    return spark.read.schema(like.schema).parquet(path).select(*preset.GOLD_COLUMNS)
+
+
 BACKFILL_FOLDER = "2026-05-08"
 
 

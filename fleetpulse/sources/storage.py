@@ -7,7 +7,7 @@ partition overwrite; other partitions are never rewritten.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +61,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Rows stored at ``path``; ``build()`` makes them unless an earlier attempt stored them whole.
+
+    A step that replaces what it reads can so be repeated after a failure: the result is
+    taken from before the replacement began.
+    """
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def namespace_for(layer: str | None, default: str = "default") -> str:
     """A layer's namespace: its name with surrounding spaces removed, else the default."""
     if layer is None or not layer.strip():
