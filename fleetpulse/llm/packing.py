@@ -25,7 +25,7 @@ LENGTH = 1024
 #: Rests are counted by their length in steps of so many tokens.
 STEP = 16
 #: Parts that pieces of one length are dealt to when they are ranked.
-PARTS = 16
+PARTS = 256
 #: Token that ends each document.
 END = 0
 
