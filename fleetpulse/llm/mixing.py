@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
+
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (3, 1, 2)
 #: Words of the mix for each word of the corpus, and the most copies of a document.
@@ -51,7 +53,11 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def plan_mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int = 0) -> DataFrame:
-    """``(id, body, size, source_size, target, copies)`` for every row; ``body`` is a hash of the text."""
+    """``(id, body, size, source_size, target, copies)`` for every row; ``body`` is a hash of the text.
+
+    Words are counted once: the sizes are stored under the shared checkpoint folder.
+    """
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "sizes")
     rows = docs.select(
         F.col(id_col).alias("id"),
         F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("body"),
@@ -59,6 +65,8 @@ def plan_mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed:
         F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("~")).alias("source"),
         word_count(F.col(text_col)).alias("size"),
     )
+    rows.write.parquet(path)
+    rows = spark.read.parquet(path)
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
     # Documents of like size share the number's bit length and the four bits after the first.
     bits = F.length(F.bin("size"))
