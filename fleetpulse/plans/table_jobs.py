@@ -159,15 +159,16 @@ def incremental_metrics_merge_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def refresh_touched_dates_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Safe refresh: recompute every GPS day the landed pings touch and replace those days."""
+    """Safe refresh: merge the landed pings into silver by day and replace the metrics of those days."""
     prepare(spark)
     path = _seeded_target(spark, folder)
-    silver_path = scratch_path(spark, "silver")
-    silver = layers.silver_from_landed(tables.landed_pings(spark, folder))
-    write_partitioned(silver, silver_path, ["data_gps"], ["linha", "id_veiculo"])
-    silver = spark.read.parquet(silver_path).select(*preset.SILVER_COLUMNS)
-    touched = silver.select(F.col("data_gps").alias("data")).distinct()
-    return replace_touched_dates(spark, path, layers.service_metrics(silver), touched)
+    refresh_from_landed(spark, tables.landed_pings(spark, folder), scratch_path(spark, "silver"), path)
+    return _stored_metrics(spark, folder, path)
+
+
+def _stored_metrics(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    like = tables.metrics_target(spark, folder).select(*preset.GOLD_COLUMNS)
+    return spark.read.schema(like.schema).parquet(path).select(*preset.GOLD_COLUMNS)
 
 
 def files_for_runs(runs: DataFrame, files: DataFrame, bad: DataFrame, max_bad: int = preset.MAX_BAD_RECORDS) -> DataFrame:
@@ -209,8 +210,7 @@ def run_folder_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     path = _seeded_target(spark, folder)
     refresh_folders(spark, tables.refresh_runs(spark, folder), tables.landed_files(spark, folder), scratch_path(spark, "silver"), path)
-    like = tables.metrics_target(spark, folder).select(*preset.GOLD_COLUMNS)
-    return spark.read.schema(like.schema).parquet(path).select(*preset.GOLD_COLUMNS)
+    return _stored_metrics(spark, folder, path)
 
 
 BACKFILL_FOLDER = "2026-05-08"
