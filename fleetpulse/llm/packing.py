@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,6 +31,9 @@ PARTS = 256
 END = 0
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = "<|endoftext|>"
+#: Runs of blanks, as the pattern knows them, that may exceed what its search can step back over.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @lru_cache(maxsize=1)
@@ -39,7 +43,24 @@ def tokenizer(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+
+
+def encode(bpe, text: str) -> list[int]:
+    """Token ids of a whole text, however long its runs of blanks are."""
+    try:
+        return bpe.encode(text, allowed_special="all")
+    except ValueError:
+        if not LONG_BLANKS.search(text):
+            raise
+    ids, at = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        # The last blank belongs to what follows, unless the text or a special token ends there.
+        end = run.end() - (run.end() < len(text) and not text.startswith(SPECIAL, run.end()))
+        ids += bpe.encode(text[at : run.start()], allowed_special="all")
+        ids += bpe._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + bpe.encode(text[at:], allowed_special="all")
 
 
 def best_patterns(demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +128,7 @@ def cut_documents(docs: DataFrame, id_col: str, text_col: str, ranks: str, keep_
         for part in parts:
             rows = []
             for key, text in zip(part.id, part.text, strict=True):
-                ids = np.append(np.asarray(bpe.encode(text, allowed_special="all"), np.uint32), np.uint32(END)).astype("<u4")
+                ids = np.append(np.asarray(encode(bpe, text), np.uint32), np.uint32(END)).astype("<u4")
                 for start in range(0, len(ids), LENGTH):
                     piece = ids[start : start + LENGTH]
                     data = piece.tobytes()

@@ -123,6 +123,17 @@ def test_packing_places_every_token_once(docs, texts):
         assert at <= 1024
 
 
+def test_very_long_runs_of_blanks_are_encoded():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    bpe = packing.tokenizer(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    blanks = " " * 1_100_000
+    for text in (f"a{blanks}b", f"one{blanks}\nb \u3000 c", f"a{blanks}", f"a{blanks}<|endoftext|>b"):
+        assert packing.encode(bpe, text) == exact.encode(text, add_special_tokens=False).ids
+
+
 def test_cutting_stock_meets_demand():
     rng = np.random.default_rng(1)
     for demand in (rng.integers(0, 500, 64), np.zeros(64, int), np.eye(1, 64, 40, dtype=int)[0]):
