@@ -18,14 +18,17 @@ ROUNDS = 4
 DAY_HALVES = (17, 4297)
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-#: Kinds of personal data and their patterns, in order of preference.
+#: Ways to write a card number: in one run, or in its usual groups.
+CARD_FORMS = (r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}")
+#: Digits in any groups that may be a card number as a whole.
+DIGIT_RUN = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+#: Kinds of personal data and their patterns, in order of preference; card numbers are found by ``cards``.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+",
     "date": r"(?<!\d)(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)",
     "address": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{8,15}(?!\d)",
     "identity": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -76,6 +79,23 @@ def check_digit(payload: Column) -> Column:
     return F.pmod(-F.aggregate(place, F.lit(0), add), F.lit(10)).cast("string")
 
 
+def cards(text: Column) -> Column:
+    """The valid card numbers in a text as they are written, whatever numbers stand beside them.
+
+    Every number that could begin a card is tried in each form. Digits in other groups
+    count if they are valid as a whole and hold no card already found.
+    """
+
+    def valid(found: Column) -> Column:
+        return F.filter(found, lambda x: F.call_function("luhn_check", F.regexp_replace(x, r"\D", "")))
+
+    forms = [F.regexp_extract_all(text, F.lit(rf"(?<!\d)(?=({form})(?!\d))\d"), F.lit(1)) for form in CARD_FORMS]
+    runs = valid(F.regexp_extract_all(text, F.lit(DIGIT_RUN), F.lit(0)))
+    alone = lambda known: F.filter(runs, lambda x: ~F.exists(known, lambda card: x.contains(card)))
+    found = let(valid(F.concat(*forms)), lambda known: F.array_distinct(F.concat(known, alone(known))))
+    return F.when(text.rlike(DIGIT_RUN) | text.rlike(r"\d{13}"), found)
+
+
 def in_format(value: Column, digits: Column) -> Column:
     """The value with its digits replaced in order, and everything else in place."""
     start = F.struct(F.lit(0).alias("used"), F.lit("").alias("text"))
@@ -136,12 +156,15 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     pieces = F.zip_with(
-        F.split("text", ANY, -1),
-        F.transform(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), lambda m: F.struct(m.alias("old"), pseudonym(m, key).alias("new"))),
+        F.split("text", F.col("any"), -1),
+        F.transform(F.regexp_extract_all("text", F.col("any"), F.lit(0)), lambda m: F.struct(m.alias("old"), pseudonym(m, key).alias("new"))),
         lambda before, m: F.struct(before.alias("before"), m.old.alias("old"), m.new.alias("new")),
     )
     joined = F.array_join(F.transform("pieces", lambda p: F.concat(p.before, F.coalesce(p.new, F.lit("")))), "")
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    # The card numbers of a text are looked for as they are.
+    own = let(cards(F.col("text")), lambda x: F.when(F.size(x) > 0, F.concat(F.lit(r"|(?<!\d)(?:"), F.array_join(x, "|"), F.lit(r")(?!\d)"))))
+    rows = rows.withColumn("any", F.concat(F.lit(ANY), F.coalesce(own, F.lit(""))))
     found = rows.withColumn("pieces", F.when(F.col("text").rlike("[0-9@]"), pieces))
     return found.select(
         F.col("id").alias(id_col),

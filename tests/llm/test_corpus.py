@@ -169,6 +169,19 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert numbers.select(pseudonyms.permute_digits(numbers.x, "key")).distinct().count() == 1000
 
 
+def test_cards_are_found_beside_other_numbers(spark):
+    # Invented card numbers and neighbours.
+    card, grouped = "4539578763621486", "4539 5787 6362 1486"
+    texts = [f"{card} 97.51.17.173", f"{card} 12/27", f"no 7 {card}", f"{grouped} 123", f"2024 {grouped}", f"{card} {card}", "45395787-63621486"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = [(r.text, r.n_found) for r in pseudonyms.pseudonymise(df, "key").orderBy("doc_id").collect()]
+    new = got[1][0][:16]
+    spaced = " ".join(new[i : i + 4] for i in range(0, 16, 4))
+    assert new != card and "97.51.17.173" not in got[0][0] and got[0][0].startswith(f"{new} ")
+    assert [t for t, _ in got[1:]] == [f"{new} 12/27", f"no 7 {new}", f"{spaced} 123", f"2024 {spaced}", f"{new} {new}", f"{new[:8]}-{new[8:]}"]
+    assert [n for _, n in got] == [2, 1, 1, 1, 1, 2, 1]
+
+
 def test_vectors_link_within_their_label(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 16))
