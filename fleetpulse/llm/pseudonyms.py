@@ -30,6 +30,11 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{8,15}(?!\d)",
     "identity": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
 }
+#: What may follow a phone number after one blank and is no part of it.
+_NEXT = "|".join([PATTERNS["date"], PATTERNS["address"], PATTERNS["identity"], *(rf"{form}(?!\d)" for form in CARD_FORMS)])
+#: Phone numbers with a country code, in any groups. Codes 1 and 7 have ten digits after them; elsewhere
+#: no group begins after the eleventh digit, so that most numbers behind a phone number stay apart.
+PATTERNS["international"] = rf"(?<![\w+])\+(?:[17](?:[ .-]?\d){{10}}|[2-689](?:\d|[ .-](?!{_NEXT})\d){{7,10}}\d{{0,4}})(?!\d)"
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 

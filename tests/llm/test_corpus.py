@@ -182,6 +182,18 @@ def test_cards_are_found_beside_other_numbers(spark):
     assert [n for _, n in got] == [2, 1, 1, 1, 1, 2, 1]
 
 
+def test_phone_numbers_with_blanks_are_found(spark):
+    # Invented phone numbers and neighbours.
+    texts = ["+1 555 123 4567 12 people", "+44 20 7946 0958, +44.20.7946.0958", "+45 12 34 56 78 2024-01-02", "+55 11 91234-5678 90", "+1 50 000"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = [(r.text, r.n_found) for r in pseudonyms.pseudonymise(df, "key").orderBy("doc_id").collect()]
+    patterns = [r"\+1 \d{3} \d{3} \d{4} 12 people", r"\+44 (\d\d \d{4} \d{4}), \+44\.(\d\d\.\d{4}\.\d{4})", r"\+\d\d( \d\d){4} \d{4}-\d\d-\d\d", r"\+55\d? ?[\d -]+ 90", r"\+1 50 000"]
+    assert all(re.fullmatch(p, t) for p, (t, _) in zip(patterns, got, strict=True))
+    assert [n for _, n in got] == [1, 2, 2, 1, 0] and not any(x in got[i][0] for i, x in enumerate(["555 123", "7946", "34 56", "91234"]))
+    first, second = re.fullmatch(patterns[1], got[1][0]).groups()
+    assert first.replace(" ", ".") == second
+
+
 def test_vectors_link_within_their_label(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 16))
