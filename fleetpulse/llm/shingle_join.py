@@ -136,13 +136,14 @@ def verify(pairs: DataFrame, signed: DataFrame, rows: DataFrame) -> DataFrame:
     pairs = spark.read.parquet(path)
 
     # One bit for each text that is needed: at most a megabyte, and a superset if the corpus is huge.
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.pmod(F.xxhash64("id"), F.lit(1 << 23)).alias("bit"))
+    # The bitmap functions number bits from 1.
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select((F.pmod(F.xxhash64("id"), F.lit(1 << 23)) + 1).alias("bit"))
     bits = ids.groupBy(F.bitmap_bucket_number("bit").alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     needed = np.zeros(1 << 23, bool)
     for k, part in bits.collect():
         part = np.unpackbits(np.frombuffer(part, np.uint8), bitorder="little")
-        at = (k - 1) * len(part) + 1
-        needed[np.arange(at, at + len(part)) % len(needed)] |= part.astype(bool)
+        at = (k - 1) * len(part)
+        needed[at : at + len(part)] |= part.astype(bool)
     needed = np.packbits(needed)
 
     @F.pandas_udf("boolean")

@@ -92,6 +92,14 @@ def test_similar_texts_form_groups(docs, texts):
     assert sorted(r.doc_id for r in shingle_join.keep_first(docs).collect()) == sorted(set(group.values()))
 
 
+def test_ids_of_any_hash_are_compared(spark):
+    # The hash of the first id is a multiple of 2 ** 23.
+    words = [f"w{i}" for i in range(100)]
+    rows = [(25317696, " ".join(words)), (25317697, " ".join([*words, "more"])), (3, "something else")]
+    got = shingle_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {25317696: 25317696, 25317697: 25317696, 3: 3}
+
+
 def test_mix_comes_near_its_targets(docs, texts):
     rows = mixing.mix_report(docs).collect()
     assert {r.doc_id: r.size for r in rows} == {i: len(WORD.findall(t)) for i, t in texts.items()}
