@@ -301,7 +301,24 @@ def _component() -> Column:
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, in their own columns, without those whose group has a smaller id."""
-    groups = similar_texts(docs, id_col, text_col)
-    gone = groups.where(F.col("component_id") < F.col(id_col)).select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+    """One row of ``docs``, in its own columns, for each group: one that carries its smallest id.
+
+    Rows without an id take part and come last in their group. Texts without words link
+    with nothing; they stay, once for each id, and all of them without one.
+    """
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "repeated")
+    # Rows of equal id and text share a key, and any of them may stand for all.
+    rows = docs.withColumn("_row_key", F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))))
+    same = rows.where(F.col(id_col).isNotNull() | F.col(text_col).rlike(r"[^\x20\x09-\x0D]")).groupBy("_row_key")
+    same.agg(F.count("*").alias("n")).where("n > 1").select("_row_key").write.parquet(path)
+    repeated = spark.read.parquet(path)
+    # Only texts of repeated rows are moved.
+    single = rows.join(repeated, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*rows.columns)
+    rows = rows.join(repeated, "_row_key", "left_anti").select(*rows.columns).unionAll(single)
+
+    groups = similar_texts(rows, "_row_key", text_col).where("n_shingles > 0").select("_row_key", "component_id")
+    members = groups.join(rows.select("_row_key", F.col(id_col).alias("id")), "_row_key")
+    order = F.struct(F.col("id").isNull(), "id", "_row_key")
+    first = F.min(order).over(Window.partitionBy("component_id"))
+    gone = members.withColumn("first", first).where(F.col("first._row_key") != F.col("_row_key")).select("_row_key")
+    return rows.join(gone, "_row_key", "left_anti").select(*docs.columns)

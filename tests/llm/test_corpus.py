@@ -100,6 +100,13 @@ def test_ids_of_any_hash_are_compared(spark):
     assert {r.doc_id: r.component_id for r in got} == {25317696: 25317696, 25317697: 25317696, 3: 3}
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(7, text)] * 5 + [(9, f"{text} more"), (None, text), (None, text), (None, "alone here"), (None, "alone here"), (4, ""), (4, ""), (None, None), (None, "")]
+    got = shingle_join.keep_first(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter((r.doc_id, r.text or "") for r in got) == {(7, text): 1, (None, "alone here"): 1, (4, ""): 1, (None, ""): 2}
+
+
 def test_mix_comes_near_its_targets(docs, texts):
     rows = mixing.mix_report(docs).collect()
     assert {r.doc_id: r.size for r in rows} == {i: len(WORD.findall(t)) for i, t in texts.items()}
