@@ -28,6 +28,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def source_name(source: Column) -> Column:
+    """A source's name, never null; sorts by name, with the missing one last."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("~"))
+
+
 def source_targets(sizes: DataFrame) -> DataFrame:
     """Target of each source from ``(source, source_size)``: its share of the budget by weight.
 
@@ -53,7 +58,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def plan_mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int = 0) -> DataFrame:
-    """``(id, body, size, source_size, target, copies)`` for every row; ``body`` is a hash of the text.
+    """``(id, body, source, size, source_size, target, copies)`` for every row; ``body`` is a hash of the text.
 
     Words are counted once: the sizes are stored under the shared checkpoint folder.
     """
@@ -61,8 +66,7 @@ def plan_mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed:
     rows = docs.select(
         F.col(id_col).alias("id"),
         F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("body"),
-        # Sorts by name, with the missing one last.
-        F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("~")).alias("source"),
+        source_name(F.col(source_col)).alias("source"),
         word_count(F.col(text_col)).alias("size"),
     )
     rows.write.parquet(path)
@@ -84,7 +88,7 @@ def plan_mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed:
     return (
         rows.withColumn("rank", F.row_number().over(inside))
         .join(groups, group)
-        .select("id", "body", "size", "source_size", "target", F.least(copies, F.lit(MOST)).cast("int").alias("copies"))
+        .select("id", "body", "source", "size", "source_size", "target", F.least(copies, F.lit(MOST)).cast("int").alias("copies"))
     )
 
 
@@ -102,11 +106,18 @@ def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix itself: rows of ``docs`` in their own columns, each as often as it is taken.
 
-    Rows that repeat both id and text are each taken as often as the luckiest of them.
+    Rows that repeat id, text and source share the copies of all of them evenly.
     """
-    plan = plan_mix(docs, id_col, text_col, source_col).where("copies > 0")
-    plan = plan.groupBy(F.struct("id", "body").alias("key")).agg(F.max("copies").alias("copies"))
-    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("body"))
+    plan = plan_mix(docs, id_col, text_col, source_col).groupBy(F.struct("id", "body", "source").alias("key"))
+    plan = plan.agg(F.count("*").alias("n"), F.sum("copies").alias("copies")).where("copies > 0")
+    body = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    key = F.struct(F.col(id_col).alias("id"), body.alias("body"), source_name(F.col(source_col)).alias("source"))
     rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    taken = rows.join(plan, rows.key.eqNullSafe(plan.key)).select("row", F.explode(F.sequence(F.lit(1), "copies")))
+    taken = rows.join(plan, rows.key.eqNullSafe(plan.key)).select("row", rows.key, "n", "copies")
+    # Only repeated rows need a rank.
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("n"))
+    share = F.floor(F.col("copies") / F.col("n")) + (rank <= F.col("copies") % F.col("n")).cast("int")
+    shared = taken.where("n > 1").select("row", share.alias("copies"))
+    taken = taken.where("n = 1").select("row", "copies").unionAll(shared)
+    taken = taken.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
     return taken.select(*[F.col("row")[c].alias(c) for c in docs.columns])

@@ -107,6 +107,15 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter((r.doc_id, r.text or "") for r in got) == {(7, text): 1, (None, "alone here"): 1, (4, ""): 1, (None, ""): 2}
 
 
+def test_equal_rows_share_their_copies(spark):
+    rows = [(1, "one two three", "a")] * 1000 + [(2, "one two three", "b")] * 200 + [(1, "one two three", "c")] * 1000
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned = {r.source_size: r.target for r in mixing.mix_report(docs).collect()}
+    got = Counter(r.source for r in mixing.mix_sources(docs).collect())
+    assert sum(got.values()) * 3 == sum(r.taken for r in mixing.mix_report(docs).collect())
+    assert got["b"] * 3 == pytest.approx(planned[600], abs=6)
+
+
 def test_mix_comes_near_its_targets(docs, texts):
     rows = mixing.mix_report(docs).collect()
     assert {r.doc_id: r.size for r in rows} == {i: len(WORD.findall(t)) for i, t in texts.items()}
