@@ -76,7 +76,7 @@ class Decoder:
     """Reads disguised words under a character model."""
 
     counts: np.ndarray
-    known: dict[str, str] = field(default_factory=dict)
+    known: dict[str, tuple[str, float]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         table = self.counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS) + 0.01
@@ -85,8 +85,8 @@ class Decoder:
     def __getstate__(self) -> dict:
         return {"counts": self.counts, "known": {}, "model": self.model}
 
-    def decode(self, word: str) -> str:
-        """The likeliest letters behind a word, found by Viterbi search over pairs of last letters."""
+    def decode(self, word: str) -> tuple[str, float]:
+        """The likeliest letters behind a word and their log-probability, found by Viterbi search over pairs of last letters."""
         steps, i = [], 0
         while i < len(word):
             j = i
@@ -111,11 +111,11 @@ class Decoder:
                     if (x, y) not in after or total > after[x, y][0]:
                         after[x, y] = (total, (path, letters))
             best = after
-        out, path = [], max(best.values(), key=lambda x: x[0])[1]
+        out, (score, path) = [], max(best.values(), key=lambda x: x[0])
         while path:
             path, letters = path
             out.append(letters)
-        return "".join(reversed(out))
+        return "".join(reversed(out)), float(score)
 
     def restore(self, texts: list[str]) -> list[str]:
         """The disguised words of each text as plain words; most texts have none."""
@@ -151,13 +151,22 @@ class Decoder:
         if "@" in word and "." in word.partition("@")[2] or "//" in word:
             return []  # an address, not a word
         parts = [p for p in "".join(" " if c in SEPARATORS else c for c in word).split() if p]
+        whole = "".join(parts)
         if len(parts) >= 3 and max(map(len, parts)) == 1:
-            parts = ["".join(parts)]
-        elif "*" in word:
-            parts = [word, *parts]
+            parts = [whole]
+        else:
+            # One broken word or several whole ones, whichever is likelier.
+            if len(parts) > 1 and any(c.isalpha() for c in whole) and self.likeliest(whole)[1] > sum(self.likeliest(p)[1] for p in parts):
+                parts = [whole]
+            if "*" in word:
+                parts = [word, *parts]
         return [self.read_one(p) for p in parts if len(p) > 2 and any(c.isalpha() for c in p)]
 
     def read_one(self, word: str) -> str:
+        """The likeliest letters behind a word."""
+        return self.likeliest(word)[0]
+
+    def likeliest(self, word: str) -> tuple[str, float]:
         """Decode once; the same disguise is met again and again."""
         if word not in self.known:
             if len(self.known) > 100_000:

@@ -245,6 +245,8 @@ def test_disguised_words_are_read(spark):
     corpus = spark.createDataFrame([(" ".join(words * 20),)], "text string")
     read = toxicity.Decoder(toxicity.character_counts(corpus)).restore(["an 1d10t", "l o s e r now", "m.o.r.o.n", "gaaaarden", "a plain window", ""])
     assert read == ["idiot", "loser", "moron", "garden", "", ""]
+    decoder = toxicity.Decoder(toxicity.character_counts(corpus))
+    assert decoder.restore(["m.o.r.on", "mo.ron", "id-iot", "window-garden"]) == ["moron", "moron", "idiot", "window garden"]
 
 
 def test_empty_tables(spark):
