@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ..session import prepare
 from ..sources.tables import read_table
+from .byte_bpe import decode_texts, encode_texts
+from .filter_audit import audit_filters
+from .lexical_search import search
 from .line_dedup import line_report
 from .mixing import mix_report
 from .packing import pack
@@ -71,3 +74,19 @@ def packing_job(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, disguised spelling included."""
     return toxicity(read_table(prepare(spark), folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Best documents for every benchmark item, to find where its text may have leaked from."""
+    return search(read_table(prepare(spark), folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def token_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    coded = decode_texts(encode_texts(read_table(prepare(spark), folder, "documents")))
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes in every order, for each language."""
+    return audit_filters(read_table(prepare(spark), folder, "documents"), read_table(spark, folder, "labels"))
