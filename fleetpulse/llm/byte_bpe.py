@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from .packing import SPLIT
 
 #: Characters given to the tokenizer at once, unless a single match is longer.
 PIECE = 50_000
+#: Rows handed on together, so that a task holds the ids of few texts at once.
+ROWS = 200
 
 _BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No match goes on from another character into a blank.
@@ -75,21 +78,31 @@ def _ranks(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks: str | None = None) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks: str | None = None, decoded: bool = False
+) -> DataFrame:
     """``(id, n_tokens, ids)`` for each row, ``ids`` as little-endian unsigned 32-bit numbers.
 
     Null and empty texts have no ids; repeated rows are encoded each. ``ranks`` is the file
-    of ranks on every machine, by default the one in ``TOKENIZER_DIR``.
+    of ranks on every machine, by default the one in ``TOKENIZER_DIR``. With ``decoded``
+    the bytes that the ids stand for are added, to prove that nothing was lost.
     """
     path = _ranks(ranks)
 
-    def run(texts: pd.Series) -> pd.Series:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(path)
-        return pd.Series([bpe.encode(text).tobytes() for text in texts], dtype=object)
-
-    ids = F.pandas_udf(run, "binary")(F.coalesce(F.col(text_col), F.lit("")))
-    coded = docs.select(F.col(id_col), ids.alias("ids"))
-    return coded.select(id_col, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                some = batch.slice(start, ROWS)
+                coded = [bpe.encode(text.as_py()) for text in some["text"]]
+                out = {id_col: some[id_col], "n_tokens": pa.array(map(len, coded), pa.int64()), "ids": pa.array((c.tobytes() for c in coded), pa.binary())}
+                if decoded:
+                    out["decoded"] = pa.array(map(bpe.decode, coded), pa.binary())
+                yield pa.RecordBatch.from_pydict(out)
+
+    rows = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    kind = docs.schema[id_col].dataType.simpleString()
+    return rows.mapInArrow(run, f"`{id_col}` {kind}, n_tokens long, ids binary" + ", decoded binary" * decoded)
 
 
 def decode_texts(coded: DataFrame, ids_col: str = "ids", ranks: str | None = None) -> DataFrame:

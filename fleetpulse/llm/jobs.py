@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import prepare
 from ..sources.tables import read_table
-from .byte_bpe import decode_texts, encode_texts
+from .byte_bpe import encode_texts
 from .filter_audit import audit_filters
 from .lexical_search import search
 from .line_dedup import line_report
@@ -83,7 +83,7 @@ def search_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
-    coded = decode_texts(encode_texts(read_table(prepare(spark), folder, "documents")))
+    coded = encode_texts(read_table(prepare(spark), folder, "documents"), decoded=True)
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

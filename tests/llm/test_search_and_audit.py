@@ -78,13 +78,13 @@ def test_ids_are_those_of_whole_texts_and_decode_to_them(docs):
 
     exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     exact.encode_special_tokens = True
-    rows = byte_bpe.decode_texts(byte_bpe.encode_texts(docs)).collect()
+    rows = byte_bpe.decode_texts(byte_bpe.encode_texts(docs, decoded=True).withColumnRenamed("decoded", "kept")).collect()
     texts = defaultdict(list)
     for doc_id, text, *_ in _rows():
         texts[doc_id].append(text or "")
     assert len(rows) == sum(map(len, texts.values()))
     for r in rows:
-        assert r.decoded.decode() in texts[r.doc_id]
+        assert r.decoded.decode() in texts[r.doc_id] and r.kept == r.decoded
         assert np.frombuffer(r.ids, "<u4").tolist() == exact.encode(r.decoded.decode(), add_special_tokens=False).ids
         assert r.n_tokens == len(r.ids) // 4
 
