@@ -54,8 +54,9 @@ def failed_filters(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         id_or_last(id_col).alias("id"), F.coalesce(F.col(group_col), F.lit("")).alias("part"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     )
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(F.xxhash64("id").alias("draw"), F.left("text", F.lit(SEEN)).alias("text"))
-    ranges = Ranges([r.text for r in sample.orderBy("draw").limit(tasks * RANGES * SAMPLES).collect()], tasks * RANGES)
+    share = min(1.0, tasks * RANGES * SAMPLES / max(rows.count(), 1))
+    sample = rows.select(F.left("text", F.lit(SEEN)).alias("text")).sample(share, seed=1)
+    ranges = Ranges([r.text for r in sample.collect()], tasks * RANGES)
 
     def judge(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
