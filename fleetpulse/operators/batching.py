@@ -38,12 +38,9 @@ BATCHED = "batched"
 EVICTED = "evicted"
 PENDING = "pending"
 
-ASSIGNMENT_SCHEMA = (
-    "feed_id string, poll_id bigint, t_us bigint, status string, batch_start_us bigint, evicted_at_us bigint"
-)
 CHUNK_SECONDS = 6 * 3600
 TRANSITION_SCHEMA = "feed_id string, chunk bigint, state bigint, exit_state bigint, first_t_us bigint"
-ENTRY_SCHEMA = "feed_id string, chunk bigint, entry_state bigint, next_first_t_us bigint"
+ENTRY_SCHEMA = "feed_id string, chunk bigint, entry_state bigint, exit_state bigint, first_t_us bigint, next_first_t_us bigint"
 DECISION_SCHEMA = (
     "feed_id string, poll_id bigint, t_us bigint, status string, batch_start_us bigint, evicted_at_us bigint, "
     "priority int, chunk bigint"
@@ -83,72 +80,6 @@ def run_buffer(
     return decided, buf
 
 
-def _assign_session(pdf: pd.DataFrame, size: int, max_age_us: int | None) -> pd.DataFrame:
-    pdf = pdf.sort_values(["t_us", "poll_id"], kind="mergesort")
-    decided, left = run_buffer(pdf["poll_id"].to_numpy(), pdf["t_us"].to_numpy(), size, max_age_us)
-    # Polls left at the end of a session are evicted by the next session's first poll.
-    next_t = pdf["next_session_us"].iloc[-1]
-    for pid, _ in left:
-        if pd.isna(next_t):
-            decided.append((pid, PENDING, None, None))
-        else:
-            decided.append((pid, EVICTED, None, int(next_t)))
-    out = pd.DataFrame(decided, columns=["poll_id", "status", "batch_start_us", "evicted_at_us"])
-    times = pdf.set_index("poll_id")["t_us"]
-    out["t_us"] = times.loc[out["poll_id"]].to_numpy()
-    out["feed_id"] = pdf["feed_id"].iloc[0]
-    out["batch_start_us"] = out["batch_start_us"].astype("Int64")
-    out["evicted_at_us"] = out["evicted_at_us"].astype("Int64")
-    return out[["feed_id", "poll_id", "t_us", "status", "batch_start_us", "evicted_at_us"]]
-
-
-def assign_batches_by_session(
-    polls: DataFrame,
-    size: int = preset.BATCH_SIZE,
-    max_age_seconds: int | None = preset.BATCH_MAX_AGE_SECONDS,
-    feed: str = "feed_id",
-    poll: str = "poll_id",
-    captured: str = "captured_at",
-) -> DataFrame:
-    """Batch statuses computed per (feed, session), where a session ends at a gap over ``max_age``.
-
-    Used when there is no age limit (the whole feed is then one session); see
-    :func:`assign_batches` for the chunked scan.
-    """
-    max_age_us = None if max_age_seconds is None else int(max_age_seconds) * 1_000_000
-    meta = polls.select(
-        F.col(feed).alias("feed_id"), F.col(poll).alias("poll_id"), F.unix_micros(F.col(captured)).alias("t_us")
-    )
-    w = Window.partitionBy("feed_id").orderBy("t_us", "poll_id")
-    prev = F.lag("t_us").over(w)
-    if max_age_us is None:
-        starts = prev.isNull()
-    else:
-        starts = prev.isNull() | (F.col("t_us") - prev > F.lit(max_age_us))
-    flagged = meta.withColumn("new_session", starts.cast("int")).withColumn("next_t", F.lead("t_us").over(w))
-    sessions = flagged.withColumn(
-        "session", F.sum("new_session").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    # The first poll after a session: the next row of the session's last poll.
-    ws = Window.partitionBy("feed_id", "session")
-    sessions = sessions.withColumn(
-        "next_session_us", F.max_by(F.col("next_t"), F.col("t_us")).over(ws)
-    ).select("feed_id", "session", "poll_id", "t_us", "next_session_us")
-
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _assign_session(pdf, size, max_age_us)
-
-    assigned = sessions.groupBy("feed_id", "session").applyInPandas(fn, ASSIGNMENT_SCHEMA)
-    return assigned.select(
-        "feed_id",
-        "poll_id",
-        F.timestamp_micros("t_us").alias("captured_at"),
-        "status",
-        F.timestamp_micros("batch_start_us").alias("batch_start"),
-        F.timestamp_micros("evicted_at_us").alias("evicted_at"),
-    )
-
-
 def _simulate(ctx: pd.DataFrame, own: pd.DataFrame, state: int, size: int, max_age_us: int):
     k = min(state, len(ctx))
     buffer = list(zip(ctx["poll_id"].tolist()[len(ctx) - k:], ctx["t_us"].tolist()[len(ctx) - k:])) if k else []
@@ -186,12 +117,10 @@ def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
     rows, state = [], int(start.iloc[0]) if len(start) else 0
     for i, c in enumerate(chunks):
         nxt = first_t[i + 1] if i + 1 < len(chunks) else None
-        rows.append((c, state, nxt))
+        rows.append((pdf["feed_id"].iloc[0], c, state, table[(c, state)], first_t[i], nxt))
         state = table[(c, state)]
-    out = pd.DataFrame(rows, columns=["chunk", "entry_state", "next_first_t_us"])
-    out["feed_id"] = pdf["feed_id"].iloc[0]
-    out["next_first_t_us"] = out["next_first_t_us"].astype("Int64")
-    return out[["feed_id", "chunk", "entry_state", "next_first_t_us"]]
+    out = pd.DataFrame(rows, columns=["feed_id", "chunk", "entry_state", "exit_state", "first_t_us", "next_first_t_us"])
+    return out.astype({"next_first_t_us": "Int64"})
 
 
 def _decide(pdf: pd.DataFrame, size: int, max_age_us: int) -> pd.DataFrame:
@@ -239,7 +168,8 @@ def chunk_scan(
     in the next chunk, and a made decision beats a fallback) and their source
     ``chunk``. ``starts`` (``feed_id, start_chunk, start_state``) resumes a feed at
     ``start_chunk`` with a known buffer size: earlier polls then serve only as that
-    chunk's context.
+    chunk's context. Polls left in a buffer are then all pending, since polls of chunks
+    yet to come may evict them; :func:`settle` tells which.
     """
     max_age_us = int(max_age_seconds) * 1_000_000
     chunk_us = max(int(chunk_seconds), int(max_age_seconds)) * 1_000_000
@@ -273,24 +203,43 @@ def chunk_scan(
     else:
         table = table.withColumn("start_state", F.lit(None).cast("bigint"))
     entries = table.groupBy("feed_id").applyInPandas(_compose, ENTRY_SCHEMA)
-    located = exploded.join(entries, ["feed_id", "chunk"])
+    known = entries if starts is None else entries.withColumn("next_first_t_us", F.lit(None).cast("bigint"))
+    located = exploded.join(known, ["feed_id", "chunk"])
     decisions = located.groupBy("feed_id", "chunk").applyInPandas(decide, DECISION_SCHEMA)
     return decisions, entries
 
 
+_DECIDED = ["t_us", "status", "batch_start_us", "evicted_at_us"]
+
+
+def _best(decisions: DataFrame) -> DataFrame:
+    best = decisions.groupBy("feed_id", "poll_id").agg(F.max_by(F.struct(*_DECIDED, "chunk"), F.col("priority")).alias("d"))
+    return best.select("feed_id", "poll_id", "d.*")
+
+
+def _statuses(best: DataFrame) -> DataFrame:
+    times = {"captured_at": "t_us", "batch_start": "batch_start_us", "evicted_at": "evicted_at_us"}
+    at = {name: F.timestamp_micros(us).alias(name) for name, us in times.items()}
+    return best.select("feed_id", "poll_id", at["captured_at"], "status", at["batch_start"], at["evicted_at"])
+
+
 def best_decisions(decisions: DataFrame) -> DataFrame:
     """One status per poll from its decision rows (highest priority wins)."""
-    best = decisions.groupBy("feed_id", "poll_id").agg(
-        F.max_by(F.struct("t_us", "status", "batch_start_us", "evicted_at_us"), F.col("priority")).alias("d")
-    )
-    return best.select(
-        "feed_id",
-        "poll_id",
-        F.timestamp_micros("d.t_us").alias("captured_at"),
-        F.col("d.status").alias("status"),
-        F.timestamp_micros("d.batch_start_us").alias("batch_start"),
-        F.timestamp_micros("d.evicted_at_us").alias("evicted_at"),
-    )
+    return _statuses(_best(decisions))
+
+
+def settle(decisions: DataFrame, entries: DataFrame) -> DataFrame:
+    """One status per poll from the rows of resumed scans, as :func:`best_decisions`.
+
+    A poll left in the buffer at the end of a chunk is evicted by the first poll of the
+    feed's next chunk, if there is one by now.
+    """
+    later = F.lead("first_t_us").over(Window.partitionBy("feed_id").orderBy("chunk"))
+    best = _best(decisions).join(entries.select("feed_id", "chunk", later.alias("later")), ["feed_id", "chunk"])
+    gone = (F.col("status") == PENDING) & F.col("later").isNotNull()
+    status = F.when(gone, F.lit(EVICTED)).otherwise(F.col("status"))
+    evicted = F.when(gone, F.col("later")).otherwise(F.col("evicted_at_us"))
+    return _statuses(best.withColumn("evicted_at_us", evicted).withColumn("status", status))
 
 
 def number_batches(meta: DataFrame, size: int, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:

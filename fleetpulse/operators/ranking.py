@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 
@@ -32,8 +32,15 @@ def top_services(metrics: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def preview_layer(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
-    """Any ``n`` rows of a layer for a quick look; ordered by ``order_by`` when given."""
-    if order_by:
-        df = df.orderBy(*order_by)
-    return df.limit(n)
+def preview_keys(df: DataFrame, keys: Sequence[str], n: int = 10) -> list[Row]:
+    """Up to ``n`` distinct keys of ``df``, from as few of its first files as hold them.
+
+    A key may repeat, so more rows are taken until there are enough keys or no more rows.
+    """
+    size = 10 * n
+    while True:
+        rows = df.select(*keys).take(size)
+        found = list(dict.fromkeys(rows))
+        if len(found) >= n or len(rows) < size:
+            return found[:n]
+        size *= 10

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import preset
@@ -10,7 +10,7 @@ from ..functions import epoch_ms_to_instant, iso_text_in_zone
 from ..operators.batching import BATCHED, EVICTED, PENDING, assign_batches
 from ..session import prepare, scratch_path
 from ..sources import tables
-from ..sources.landing import landing_text, read_text_files, write_csv_files
+from ..sources.landing import bind_columns, check_budget, landing_text, parse_csv_text, read_text_files, write_csv_files
 from ..sources.snapshots import (
     classify_polls,
     decode_polls,
@@ -22,6 +22,7 @@ from ..sources.snapshots import (
     read_snapshots,
     record_keys,
 )
+from ..sources.storage import read_partitioned, write_partitioned
 from . import collector, layers
 from .refresh import upsert_gold
 
@@ -159,7 +160,7 @@ def land_feed(spark: SparkSession, polls: DataFrame, out_root: str) -> dict[str,
     records = good_records_from_decoded(decoded)
     collector.landed_records(polls, statuses, records).write.mode("overwrite").parquet(paths["landed_rows"])
     landed = spark.read.parquet(paths["landed_rows"])
-    write_csv_files(landing_text(landed), paths["landing"]).count()
+    write_csv_files(landing_text(landed), paths["landing"])
     return paths
 
 
@@ -187,17 +188,15 @@ def feed_to_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     root = scratch_path(spark, "system")
     paths = land_feed(spark, tables.feed_polls(spark, folder), root)
-    from ..sources.landing import read_landed_csv
-
-    landed = read_landed_csv(read_text_files(spark, paths["landing"]))
-    staging = layers.staging_pings(landed)
+    # Bad records are counted while staging is written, so that each file is parsed once.
+    bad = Observation("bad records")
+    parsed = parse_csv_text(read_text_files(spark, paths["landing"])).observe(bad, F.count_if("bad").alias("n"))
+    staging = layers.staging_pings(bind_columns(parsed))
     staging.write.mode("overwrite").parquet(f"{root}/staging")
+    check_budget(bad.get["n"])
     silver = layers.trusted_pings(spark.read.parquet(f"{root}/staging"))
-    from ..sources.storage import write_partitioned
-
     write_partitioned(silver, f"{root}/silver", ["data_gps"], ["linha", "id_veiculo"])
-    silver_back = spark.read.parquet(f"{root}/silver").select(*preset.SILVER_COLUMNS)
-    gold = layers.service_metrics(silver_back)
+    gold = layers.service_metrics(read_partitioned(spark, f"{root}/silver", like=silver))
     return upsert_gold(spark, gold, f"{root}/gold")
 
 

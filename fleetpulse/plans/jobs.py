@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from ..functions import (
 from ..operators import quality
 from ..operators.dedup import dedup_latest
 from ..operators.filters import filter_valid_positions, rejected_by_not_null, require_not_null
-from ..operators.ranking import preview_layer, top_services
+from ..operators.ranking import preview_keys, top_services
 from ..session import prepare, scratch_path
 from ..sources import tables
 from ..sources.storage import layer_docs, materialize_table, read_partitioned, write_partitioned
@@ -266,12 +267,14 @@ def top_services_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_layer_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten silver rows for a quick look: ten keys are picked first, then only their copies are cleaned."""
-    prepare(spark)
-    staging = _staging(spark, folder)
-    keys = preview_layer(require_not_null(staging).select(*preset.PING_KEY).distinct())
-    silver = layers.trusted_pings(staging.join(F.broadcast(keys), list(preset.PING_KEY), "left_semi"))
-    return silver.select("id_veiculo", "timestamp_gps", "categoria_velocidade")
+    """Ten silver rows for a quick look: ten keys from the first files, then only their copies are cleaned."""
+    prepare(spark)
+    staging = _staging(spark, folder).withColumn("fix_us", F.unix_micros("timestamp_gps"))
+    keys = preview_keys(require_not_null(staging), ["id_veiculo", "fix_us"])
+    wanted = [(F.col("id_veiculo") == key.id_veiculo) & (F.col("fix_us") == key.fix_us) for key in keys]
+    # The ids alone can be checked by the file scan.
+    copies = staging.where(F.col("id_veiculo").isin([key.id_veiculo for key in keys])).where(reduce(or_, wanted, F.lit(False)))
+    return layers.trusted_pings(copies).select("id_veiculo", "timestamp_gps", "categoria_velocidade")
 
 
 # ---------------------------------------------------------------- reports

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from .. import preset
 from ..session import scratch_path
+from ..sources.files import remove_folder
 from ..sources.storage import stored_once, table_exists, write_partitioned
 from . import layers
 
@@ -88,6 +89,7 @@ def rewrite_partitions(
     merged = spark.read.parquet(staged)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     write_partitioned(merged, path, [day])
+    remove_folder(spark, staged)
 
 
 def clear_partitions(spark: SparkSession, path: str, days: list, day: str = "data") -> None:
@@ -132,6 +134,7 @@ def upsert_by_key(
         staged = spark.read.schema(updates.schema).parquet(staged_path).select(*updates.columns)
         touched = _distinct_days(staged, day)
         rewrite_partitions(spark, path, lambda cur: merge_by_key(cur, staged, keys), touched, day, like=staged)
+        remove_folder(spark, staged_path)
     return spark.read.schema(updates.schema).parquet(path).select(*updates.columns)
 
 
@@ -148,6 +151,7 @@ def replace_touched_dates(
     touched_days = _distinct_days(touched, day)
     if not table_exists(spark, path):
         write_partitioned(staged, path, [day])
+        remove_folder(spark, staged_path)
         return spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
     fresh_days = set(_distinct_days(staged, day))
     rewrite_partitions(
@@ -159,6 +163,7 @@ def replace_touched_dates(
         like=staged,
     )
     clear_partitions(spark, path, [d for d in touched_days if d not in fresh_days], day)
+    remove_folder(spark, staged_path)
     return spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
 
 
@@ -173,15 +178,15 @@ def seed_table(spark: SparkSession, source: DataFrame, path: str, day: str = "da
     return path
 
 
-def merge_into_silver(spark: SparkSession, landed: DataFrame, silver_path: str, run: str | None = None) -> list:
+def merge_into_silver(spark: SparkSession, landed: DataFrame, silver_path: str, stage: str | None = None) -> list:
     """Merge landed text rows into the silver table by GPS day; return the touched days.
 
     Only the touched day partitions are read and rewritten; within them the latest
     capture of each fix wins, so a late but older copy never replaces a newer one.
-    ``run`` names this piece of work: repeated under the same name after a failure, it
-    publishes the days merged before the failure, even if silver lost some of them.
+    ``stage`` is a folder for this piece of work: repeated with the same one after a failure,
+    it publishes the days merged before the failure, even if silver lost some of them.
     """
-    stage = f"{silver_path}__merge/{run or uuid.uuid4().hex}"
+    stage = stage or scratch_path(spark, "silver-merge")
     new = stored_once(spark, f"{stage}/new", lambda: layers.silver_from_landed(landed)).select(*preset.SILVER_COLUMNS)
     days = _distinct_days(new, "data_gps")
     if not days:
@@ -199,12 +204,29 @@ def merge_into_silver(spark: SparkSession, landed: DataFrame, silver_path: str,
 
 
 def refresh_from_landed(
-    spark: SparkSession, landed: DataFrame, silver_path: str, gold_path: str, run: str | None = None
+    spark: SparkSession, landed: DataFrame, silver_path: str, gold_path: str, stage: str | None = None
 ) -> None:
     """Merge landed rows into silver, then recompute and replace the metrics of the touched days."""
-    days = merge_into_silver(spark, landed, silver_path, run)
+    days = merge_into_silver(spark, landed, silver_path, stage)
     if not days:
         return
     silver = spark.read.parquet(silver_path).filter(F.col("data_gps").isin(days)).select(*preset.SILVER_COLUMNS)
     touched = spark.createDataFrame([(d,) for d in days], "data date")
     replace_touched_dates(spark, gold_path, layers.service_metrics(silver), touched)
+
+
+def rebuild_days(spark: SparkSession, landed: DataFrame, days: list, silver_path: str, gold_path: str) -> None:
+    """Build silver and the metrics of some GPS days anew from all their landed rows.
+
+    For days where landed rows were withdrawn, which a merge would keep. ``landed`` may
+    hold rows of other days too; they are left out.
+    """
+    stage = scratch_path(spark, "rebuilt")
+    layers.silver_from_landed(landed).where(F.col("data_gps").isin(days)).write.parquet(stage)
+    silver = spark.read.parquet(stage).select(*preset.SILVER_COLUMNS)
+    filled = set(_distinct_days(silver, "data_gps"))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    write_partitioned(silver, silver_path, ["data_gps"], ["linha", "id_veiculo"])
+    clear_partitions(spark, silver_path, [day for day in days if day not in filled], "data_gps")
+    replace_touched_dates(spark, gold_path, layers.service_metrics(silver), spark.createDataFrame([(d,) for d in days], "data date"))
+    remove_folder(spark, stage)

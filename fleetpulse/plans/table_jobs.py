@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,7 +59,7 @@ def write_landing_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     root = scratch_path(spark, "landing")
     landed = tables.landed_pings(spark, folder)
-    write_csv_files(landed, root).count()
+    write_csv_files(landed, root)
     parsed = parse_csv_text(read_text_files(spark, root))
     return bind_columns(parsed)
 
@@ -99,20 +102,26 @@ def scan_day_job(spark: SparkSession, folder: str) -> DataFrame:
     return runs.select("run_id", scan_folder().alias("folder"))
 
 
-def in_folders(landed: DataFrame, first, last) -> DataFrame:
-    """Rows of the day folders from ``first`` to ``last``: a range of paths that the file scan can skip by."""
-    if first is None:
-        return landed.limit(0)
-    low, high = (f"{preset.LANDING_ROOT}/{day:%Y/%m/%d}/" for day in (first, last))
-    return landed.filter((F.col("arquivo") >= low) & (F.col("arquivo") < high[:-1] + "0"))
+def in_folders(landed: DataFrame, days: Iterable[date]) -> DataFrame:
+    """Rows of the given day folders, by ranges of paths that the file scan can skip by."""
+    spans: list[list[date]] = []
+    for day in sorted(days):
+        if spans and day - spans[-1][1] == timedelta(1):
+            spans[-1][1] = day
+        else:
+            spans.append([day, day])
+    ranges = [[f"{preset.LANDING_ROOT}/{day:%Y/%m/%d}/" for day in span] for span in spans]
+    inside = [(F.col("arquivo") >= low) & (F.col("arquivo") < high[:-1] + "0") for low, high in ranges]
+    return landed.filter(reduce(or_, inside, F.lit(False)))
 
 
 def day_scan_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per refresh run: the folder date it reads, and the files and pings landed in it."""
     prepare(spark)
     runs = tables.refresh_runs(spark, folder).select("run_id", local_date(F.col("run_started_at")).alias("scan_date"))
-    first, last = runs.agg(F.min("scan_date"), F.max("scan_date")).first()
-    landed = in_folders(tables.landed_pings(spark, folder), first, last).select(folder_date().alias("scan_date"), "arquivo")
+    # As many days as the runs have, which is bounded by the calendar.
+    days = [r.scan_date for r in runs.where("scan_date IS NOT NULL").select("scan_date").distinct().collect()]
+    landed = in_folders(tables.landed_pings(spark, folder), days).select(folder_date().alias("scan_date"), "arquivo")
     # One row per folder day: the join below matches each run with one small row.
     per_day = landed.groupBy("scan_date").agg(
         F.count_distinct("arquivo").alias("files"), F.count(F.lit(1)).alias("pings")
@@ -226,7 +235,7 @@ def backfill(spark: SparkSession, landed: DataFrame, target_path: str, folder_da
     columns = ["arquivo", *[e.alias(c) for c, e in layers.staging_columns().items()]]
     # Only the GPS days that the folder holds can change: one value for each calendar day.
     gps_day = F.to_date("timestamp_gps").alias("day")
-    days = [r[0] for r in require_not_null(in_folders(landed, day, day).select(*columns)).select(gps_day).distinct().collect()]
+    days = [r[0] for r in require_not_null(in_folders(landed, [day]).select(*columns)).select(gps_day).distinct().collect()]
     typed = require_not_null(landed.select(*columns)).filter(F.to_date("timestamp_gps").isin(days) if days else F.lit(False))
     silver = layers.enrich(dedup_latest(typed), keep=("arquivo",))
     touched = silver.filter(folder_date() == F.lit(day)).select(F.col("data_gps").alias("data")).distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from .. import preset
+from .files import exists
 
 
 def write_partitioned(
@@ -67,8 +68,7 @@ def stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     A step that replaces what it reads can so be repeated after a failure: the result is
     taken from before the replacement began.
     """
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+    if not exists(spark, f"{path}/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -34,7 +34,7 @@ def test_runs_read_their_own_folder_until_it_has_too_many_bad_records(spark):
 def test_interrupted_merge_publishes_what_it_had_merged(spark, sf_small, tmp_path, monkeypatch):
     prepare(spark)
     landed, path = tables.landed_pings(spark, sf_small), str(tmp_path / "silver")
-    refresh.merge_into_silver(spark, landed, path, "first")
+    refresh.merge_into_silver(spark, landed, path, str(tmp_path / "first"))
     before = spark.read.parquet(path).count()
 
     def broken(*args, **kwargs):
@@ -43,13 +43,13 @@ def test_interrupted_merge_publishes_what_it_had_merged(spark, sf_small, tmp_pat
     with monkeypatch.context() as m:
         m.setattr(refresh, "write_partitioned", broken)
         with pytest.raises(OSError):
-            refresh.merge_into_silver(spark, landed.limit(50), path, "second")
+            refresh.merge_into_silver(spark, landed.limit(50), path, str(tmp_path / "second"))
     # The swap had emptied the table's days when it stopped.
     damaged = spark.read.parquet(path).select(*preset.SILVER_COLUMNS).dropDuplicates(["data_gps"])
     spark.createDataFrame(damaged.collect(), damaged.schema).write.mode("overwrite").partitionBy("data_gps").parquet(path)
-    refresh.merge_into_silver(spark, landed.limit(50), path, "second")
-    days = refresh.merge_into_silver(spark, landed.limit(50), path, "second")
-    refresh.merge_into_silver(spark, landed, path, "third")
+    refresh.merge_into_silver(spark, landed.limit(50), path, str(tmp_path / "second"))
+    days = refresh.merge_into_silver(spark, landed.limit(50), path, str(tmp_path / "second"))
+    refresh.merge_into_silver(spark, landed, path, str(tmp_path / "third"))
     assert days and spark.read.parquet(path).count() == before
 
 
