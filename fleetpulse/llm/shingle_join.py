@@ -25,6 +25,8 @@ WORDS = 5
 LOAD_BITS, COUNT_BITS = 20, 8
 #: Texts in a leaf of a tree, and in a block of a shingle that very many texts share.
 LEAF, BLOCK = 16, 2000
+#: Shingles that each text carries to tell pairs that another tree reports.
+MARKS = 8
 _SLICES = 64
 
 
@@ -172,15 +174,18 @@ def verify(pairs: DataFrame, signed: DataFrame, rows: DataFrame) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").mapInPandas(compare, f"a {kind}, b {kind}").checkpoint()
 
 
-def tree_pairs(ids: np.ndarray, group: np.ndarray, points: np.ndarray, cross: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+def tree_pairs(
+    ids: np.ndarray, group: np.ndarray, points: np.ndarray, cross: np.ndarray | None, marks: np.ndarray, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of points in different groups whose counts allow a link, through a tree of boxes.
 
     Texts are packed into leaves by size. A box bounds its texts' counts from above and their
     sizes from below, which bounds what two leaves may share. ``cross`` tells two sides
-    of which only mixed pairs count.
+    of which only mixed pairs count. Pairs with a common mark below ``limit`` are left out,
+    as the tree of that shingle reports them.
     """
     order = np.argsort(points.sum(axis=1), kind="stable")
-    ids, group, points = ids[order], group[order], points[order]
+    ids, group, points, marks = ids[order], group[order], points[order], marks[order]
     cross = None if cross is None else cross[order]
     size = points.sum(axis=1)
     starts = np.arange(0, len(ids), LEAF)
@@ -196,6 +201,8 @@ def tree_pairs(ids: np.ndarray, group: np.ndarray, points: np.ndarray, cross: np
             if cross is not None:
                 good &= cross[own][:, None] != cross[other]
             a, b = np.nonzero(np.triu(good) if i == j else good)
+            told = (marks[own][a][:, :, None] == marks[other][b][:, None]) & (marks[own][a] < limit)[:, :, None]
+            a, b = (x[~told.any(axis=(1, 2))] for x in (a, b))
             out_a.append(ids[own][a])
             out_b.append(ids[other][b])
     return np.concatenate(out_a or [ids[:0]]), np.concatenate(out_b or [ids[:0]])
@@ -206,10 +213,17 @@ def _missing_pairs(shared: DataFrame, found: DataFrame, signed: DataFrame) -> Da
     kind = _type(signed)
     open_ = shared.select("shingle", "id").join(found, "id", "left")
     open_ = open_.select("shingle", "id", F.coalesce("component", "id").alias("component"))
-    # Two texts alone were compared before.
+    # Two texts alone were compared before. The shingles of one passage are mostly held by the
+    # same texts; one of them is enough to find all their pairs.
     span = [F.count("*").alias("texts"), F.min("component").alias("x"), F.max("component").alias("y")]
-    split = open_.groupBy("shingle").agg(*span).where("texts > 2 and x < y").select("shingle")
-    blocks = block_pairs(open_.join(split, "shingle"), ["shingle"], "id", BLOCK).join(signed.select("id", "counts"), "id")
+    held_by = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"held{i}") for i in (1, 2)]
+    split = open_.groupBy("shingle").agg(*span, *held_by).where("texts > 2 and x < y")
+    split = split.groupBy("texts", "held1", "held2").agg(F.min("shingle").alias("shingle")).select("shingle")
+    open_ = open_.join(split, "shingle")
+    # The smallest of a text's shingles tell, where they agree, that a pair is reported already.
+    marks = F.concat(F.sort_array(F.collect_set("shingle")), F.array_repeat(F.lit(2**63 - 1), MARKS))
+    marks = open_.groupBy("id").agg(F.slice(marks, 1, MARKS).alias("marks"))
+    blocks = block_pairs(open_, ["shingle"], "id", BLOCK).join(signed.select("id", "counts").join(marks, "id"), "id")
     keys = ["shingle", "i", "j"]
     blocks = blocks.repartition(*keys).sortWithinPartitions(*keys)
 
@@ -227,11 +241,11 @@ def _missing_pairs(shared: DataFrame, found: DataFrame, signed: DataFrame) -> Da
             rest = None if last else part.iloc[edges[-2] :]
             ids, group = part.id.to_numpy(), part.component.to_numpy()
             side = (part.own == part.i).to_numpy()
-            points = _points(part.counts)
+            points, marks = _points(part.counts), np.stack(part.marks.tolist())
             a, b = [ids[:0]], [ids[:0]]
             for s, e in zip(done[:-1], done[1:], strict=True):
                 mixed = None if key[s][1] == key[s][2] else side[s:e]
-                x, y = tree_pairs(ids[s:e], group[s:e], points[s:e], mixed)
+                x, y = tree_pairs(ids[s:e], group[s:e], points[s:e], mixed, marks[s:e], key[s][0])
                 a.append(x)
                 b.append(y)
             a, b = np.concatenate(a), np.concatenate(b)
@@ -307,18 +321,20 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     with nothing; they stay, once for each id, and all of them without one.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "repeated")
+    row_key = "_row_key"
+    while row_key in docs.columns:
+        row_key = f"_{row_key}"
     # Rows of equal id and text share a key, and any of them may stand for all.
-    rows = docs.withColumn("_row_key", F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))))
-    same = rows.where(F.col(id_col).isNotNull() | F.col(text_col).rlike(r"[^\x20\x09-\x0D]")).groupBy("_row_key")
-    same.agg(F.count("*").alias("n")).where("n > 1").select("_row_key").write.parquet(path)
+    rows = docs.withColumn(row_key, F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))))
+    same = rows.where(F.col(id_col).isNotNull() | F.col(text_col).rlike(r"[^\x20\x09-\x0D]")).groupBy(row_key)
+    same.agg(F.count("*").alias("n")).where("n > 1").select(row_key).write.parquet(path)
     repeated = spark.read.parquet(path)
     # Only texts of repeated rows are moved.
-    single = rows.join(repeated, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*rows.columns)
-    rows = rows.join(repeated, "_row_key", "left_anti").select(*rows.columns).unionAll(single)
-
-    groups = similar_texts(rows, "_row_key", text_col).where("n_shingles > 0").select("_row_key", "component_id")
-    members = groups.join(rows.select("_row_key", F.col(id_col).alias("id")), "_row_key")
-    order = F.struct(F.col("id").isNull(), "id", "_row_key")
-    first = F.min(order).over(Window.partitionBy("component_id"))
-    gone = members.withColumn("first", first).where(F.col("first._row_key") != F.col("_row_key")).select("_row_key")
-    return rows.join(gone, "_row_key", "left_anti").select(*docs.columns)
+    single = rows.join(repeated, row_key, "left_semi").dropDuplicates([row_key]).select(*rows.columns)
+    rows = rows.join(repeated, row_key, "left_anti").select(*rows.columns).unionAll(single)
+
+    groups = similar_texts(rows, row_key, text_col).where("n_shingles > 0").select(row_key, "component_id")
+    members = groups.join(rows.select(row_key, F.col(id_col).alias("id")), row_key)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", row_key)).alias("first"))
+    gone = members.select(row_key).join(first.select(f"first.{row_key}"), row_key, "left_anti")
+    return rows.join(gone, row_key, "left_anti").select(*docs.columns)
