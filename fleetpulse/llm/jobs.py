@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from .subword_classifier import classify
 from .toxicity import toxicity
 from .vector_dedup import near_duplicates
 
-#: Session setting that holds the secret key of pseudonyms.
+#: Session setting that holds the secret key of pseudonyms. Without it a key is drawn for one run,
+#: so that nobody can recompute them, but no other run agrees with them either.
 PSEUDONYM_KEY = "spark.fleetpulse.pseudonymKey"
 
 
@@ -37,7 +40,7 @@ def repetition_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudonym_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced by keyed pseudonyms."""
-    return pseudonymise(read_table(prepare(spark), folder, "documents"), spark.conf.get(PSEUDONYM_KEY, ""))
+    return pseudonymise(read_table(prepare(spark), folder, "documents"), spark.conf.get(PSEUDONYM_KEY, None) or token_hex(32))
 
 
 def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
