@@ -18,9 +18,15 @@ def brief_shuffles(spark: SparkSession) -> Iterator[None]:
     For work in many steps that stores each step's result on shared storage: nothing
     reads the files again, and they would fill the executors' disks until the end.
     """
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, "false")
-    spark.conf.set(name, "true")
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true", "false"):
+        yield
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str, default: str) -> Iterator[None]:
+    """Give a session setting another value for the jobs that run inside."""
+    before = spark.conf.get(name, default)
+    spark.conf.set(name, value)
     try:
         yield
     finally:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from . import arrays
-from .graph import block_pairs, brief_shuffles, connected_components
+from .graph import block_pairs, brief_shuffles, connected_components, setting
 
 WORDS = 5
 #: Groups that shingles are counted in over the whole corpus, to tell the rare ones, and in each text.
@@ -267,7 +267,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ones. Ids must be numbers; rows without one stand alone, and rows that share one
     count as one text.
     """
-    with brief_shuffles(docs.sparkSession):
+    # Rows hold whole texts or their shingles, so tasks take few of them at once.
+    with brief_shuffles(docs.sparkSession), setting(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000", "10000"):
         return _similar_texts(docs, id_col, text_col)
 
 
