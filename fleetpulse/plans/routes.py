@@ -95,19 +95,23 @@ def route_ends(points: DataFrame) -> DataFrame:
     return points.groupBy("linha", F.lower("sentido").alias("sentido")).agg(F.min("ordem").alias("first"), F.max("ordem").alias("last"))
 
 
-def segment_travel_times(passes: DataFrame) -> DataFrame:
-    """Median running time and speed between neighbouring points, per period of the departure."""
+def rides_between_points(passes: DataFrame) -> DataFrame:
+    """Every ride from a point to the next one: the points, microseconds ``left`` and ``arrived``, ``seconds`` and ``metres``."""
     place = F.struct(F.col("t").alias("t"), "point_id", "latitude", "longitude")
     columns = [*_ROUTE, "point_id", "latitude", "longitude"]
     leaving = passes.select(*columns, (F.col("ordem") + 1).alias("ordem"), F.col("leaves").alias("t"), F.lit(True).alias("left"))
     arriving = passes.select(*columns, "ordem", F.col("arrives").alias("t"), F.lit(False).alias("left"))
     rides = _latest_before(leaving.unionByName(arriving), [*_ROUTE, "ordem"], place, RIDE_SECONDS)
-    rides = rides.select(
-        F.col("found.point_id").alias("point_id"), F.col("point_id").alias("next_point_id"), "linha",
-        day_period(F.timestamp_micros("found.t")).alias("periodo_dia"),
-        ((F.col("t") - F.col("found.t")) / _SECOND).alias("seconds"),
+    return rides.select(
+        *_ROUTE, F.col("found.point_id").alias("point_id"), F.col("point_id").alias("next_point_id"),
+        F.col("found.t").alias("left"), F.col("t").alias("arrived"), ((F.col("t") - F.col("found.t")) / _SECOND).alias("seconds"),
         distance_m("found.latitude", "found.longitude", "latitude", "longitude").alias("metres"),
     )
+
+
+def segment_travel_times(passes: DataFrame) -> DataFrame:
+    """Median running time and speed between neighbouring points, per period of the departure."""
+    rides = rides_between_points(passes).withColumn("periodo_dia", day_period(F.timestamp_micros("left")))
     stretch = rides.groupBy("point_id", "next_point_id", "periodo_dia").agg(
         F.first("linha").alias("linha"), F.count("*").alias("viagens"), F.median("seconds").alias("mediana_segundos"), F.first("metres").alias("metres")
     )
@@ -117,7 +121,7 @@ def segment_travel_times(passes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def _stored_passes(spark: SparkSession, folder: str) -> DataFrame:
+def stored_passes(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(prepare(spark), "passes")
     point_passes(read_table(spark, folder, "route_pings"), read_table(spark, folder, "route_points")).write.parquet(path)
     return spark.read.parquet(path)
@@ -131,9 +135,9 @@ def line_headway_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def completed_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every trip from the first to the last point of a line."""
-    return completed_trips(_stored_passes(spark, folder), route_ends(read_table(spark, folder, "route_points")))
+    return completed_trips(stored_passes(spark, folder), route_ends(read_table(spark, folder, "route_points")))
 
 
 def segment_travel_times_job(spark: SparkSession, folder: str) -> DataFrame:
     """Where buses lose time: running times between neighbouring route points."""
-    return segment_travel_times(_stored_passes(spark, folder))
+    return segment_travel_times(stored_passes(spark, folder))
