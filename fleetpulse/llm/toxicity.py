@@ -33,6 +33,10 @@ SWAP, STRETCH = -1.0, -0.5
 SYMBOLS = 60
 MAX_TRAINING_ROWS = 20_000
 GRAM_LENGTHS = (4, 5, 6)
+#: Toxic documents for each clean one behind a fragment that is kept beside better ones.
+SURE = 50
+#: Pairs of numbers in a sketch; texts that share a pair count as copies.
+BANDS = 12
 #: Tell the hash of "occurs once" from those of "occurs twice" and "three times".
 TIMES = (np.uint64(0), np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F))
 THRESHOLD = 0.5
@@ -259,6 +263,50 @@ def _cover(doc: np.ndarray, at: np.ndarray, clean: np.ndarray, least: int) -> np
     return np.array(sorted(chosen), np.int64)
 
 
+def _sketches(texts: list[str]) -> np.ndarray:
+    """For each text, the smallest hashes of its five-word windows, or of its words if it has fewer.
+
+    Two texts agree in each number with the probability of their similarity.
+    """
+    x = arrays.Texts(texts, fold=True)
+    words = x.words()
+    out = np.full((len(texts), BANDS * 2), np.iinfo(np.uint64).max)
+    at, key = arrays.windows(words, x.doc, 5)
+    short = np.flatnonzero(x.per_text(x.doc)[x.doc] < 5)
+    at, key = np.concatenate((at, short)), np.concatenate((key, words[short]))
+    order = np.argsort(x.doc[at], kind="stable")
+    doc, key = x.doc[at][order], key[order]
+    first = np.flatnonzero(np.diff(doc, prepend=-1))
+    for k in range(BANDS * 2 if len(doc) else 0):
+        out[doc[first], k] = np.minimum.reduceat(arrays.scramble(key + np.uint64(k) * TIMES[1]), first)
+    return out
+
+
+def _copies(sketches: np.ndarray) -> np.ndarray:
+    """Number of the group of near-copies that each sketched text belongs to."""
+    group = np.arange(len(sketches))
+    bands = [np.unique(sketches[:, k : k + 2], axis=0, return_inverse=True)[1].ravel() for k in range(0, sketches.shape[1], 2)]
+    while True:
+        before = group
+        for band in bands:
+            least = np.full(len(group), len(group))
+            np.minimum.at(least, band, group)
+            group = np.minimum(group, least[band])
+        if (group == before).all():
+            return group
+
+
+def _surprising(marked: np.ndarray, clean: np.ndarray, base: float, candidates: int) -> np.ndarray:
+    """Fragments so one-sided that chance would hardly (1 in 20) make one such among all candidates.
+
+    Bounds the binomial tail by the relative entropy between a fragment's toxic share and the base rate.
+    """
+    total = marked + clean
+    share = marked / total
+    entropy = share * np.log(share / base) + (1 - share) * np.log(np.maximum(1 - share, 1e-12) / (1 - base))
+    return total * entropy > np.log(20 * max(candidates, 1))
+
+
 def learn(sample: DataFrame, decoder: Decoder) -> Lexicon:
     """Find the word fragments that mark toxic training documents.
 
@@ -295,7 +343,7 @@ def learn(sample: DataFrame, decoder: Decoder) -> Lexicon:
     for at, count in sums.toPandas().itertuples(index=False):
         clean[at] = count
     good = marked > 5 * clean
-    keys, marked, clean = keys[good], marked[good], clean[good]
+    keys, clean = keys[good], clean[good]
 
     def members(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wanted = Wanted(keys)
@@ -303,12 +351,18 @@ def learn(sample: DataFrame, decoder: Decoder) -> Lexicon:
             texts = part.text.tolist()
             for piece in arrays.chunks(texts):
                 doc, key = _marks(decoder, texts[piece], wanted)
-                yield pd.DataFrame({"id": part.id.to_numpy()[piece][doc], "at": np.searchsorted(keys, key).astype(np.int32)})
-
-    id_type = sample.schema["id"].dataType.simpleString()
-    pairs = sample.where("label > 0").mapInPandas(members, f"id {id_type}, at int").toPandas()
-    pairs = pairs.sort_values(["id", "at"])
-    best = _cover(pd.factorize(pairs.id)[0], pairs["at"].to_numpy(), clean, least)
+                at = np.searchsorted(keys, key).astype(np.int32)
+                own = [at[doc == i].tolist() for i in range(piece.stop - piece.start)]
+                yield pd.DataFrame({"at": own, "sketch": _sketches(texts[piece]).view(np.int64).tolist()})
+
+    found = sample.where("label > 0").mapInPandas(members, "at array<int>, sketch array<long>").toPandas()
+    group = _copies(np.stack(found.sketch.to_list()).astype(np.int64))
+    doc = np.repeat(group, found["at"].map(len))
+    doc, at = np.unique(np.stack((doc, np.concatenate(found["at"].to_list()).astype(np.int64))), axis=1)
+    marked = np.bincount(at, minlength=len(keys))
+    sure = (marked >= least) & (marked > SURE * clean)
+    sure[sure] = _surprising(marked[sure], clean[sure], base, len(order))
+    best = np.union1d(_cover(doc, at, clean, least), np.flatnonzero(sure))
     return Lexicon(keys[best], ((marked + 0.5) / (marked + clean + 1))[best], 0.5 * base)
 
 
