@@ -78,12 +78,13 @@ def near_duplicates(
 ) -> DataFrame:
     """Links between vectors of one group at a cosine of ``threshold`` or more.
 
-    ``(id, n_links, component_id, kept)`` for every row: other vectors linked directly, the
+    ``(id, n_links, component_id, kept)`` for every row: rows of other ids linked directly, the
     smallest id reachable by links, and whether it is the vector's own. Null and zero
     vectors, those with null or non-finite parts, and rows without a group or id link with
     nothing. Vectors of different length never link, nor do rows that share an id.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(group_col).alias("label"), F.col(vector_col).cast("array<double>").alias("v"))
+    rows = rows.withColumn("mark", F.xxhash64("label", "v"))
     fine = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     good = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull()).where(fine).withColumn("width", F.size("v"))
     counts = {w: n for w, n in good.groupBy("width").agg(F.count("*")).orderBy(F.desc("count(1)")).limit(64).collect()}
@@ -98,33 +99,37 @@ def near_duplicates(
             for width, own in part.groupby("width"):
                 data = np.stack(own.v.to_list()).astype(np.float64)
                 row, cell, home = visits(unit(data), cells.get(width, np.eye(1, width)), threshold)
-                out = own[["id", "label", "width"]].iloc[row]
+                out = own[["id", "label", "width", "mark"]].iloc[row]
                 yield out.assign(cell=cell, home=home, v=[data[i].tobytes() for i in row])
 
     label = good.schema["label"].dataType.simpleString()
-    placed = good.mapInPandas(assign, f"id long, label {label}, width int, cell int, home boolean, v binary")
+    placed = good.mapInPandas(assign, f"id long, label {label}, width int, mark long, cell int, home boolean, v binary")
     key = ["label", "width", "cell"]
     blocks = block_pairs(placed, key, "id", BLOCK)
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         data = unit(np.frombuffer(b"".join(part.v), np.float64).reshape(len(part), -1))
-        ids, home = part.id.to_numpy(), part.home.to_numpy()
+        ids, home, mark = part.id.to_numpy(), part.home.to_numpy(), part.mark.to_numpy()
         same = part.i.iloc[0] == part.j.iloc[0]
         left = np.ones(len(part), bool) if same else (part.own == part.i).to_numpy()
         right = left if same else ~left
         links = data[left] @ data[right].T >= threshold
         links &= (home[left][:, None] | home[right]) & (ids[left][:, None] != ids[right])
         a, b = spanning(links, ids[left], ids[right])
-        out = pd.DataFrame({"id": ids[left], "n": links.sum(axis=1), "root": a})
+        out = pd.DataFrame({"id": ids[left], "mark": mark[left], "n": links.sum(axis=1), "root": a})
         if not same:
-            out = pd.concat([out, pd.DataFrame({"id": ids[right], "n": links.sum(axis=0), "root": b})])
+            out = pd.concat([out, pd.DataFrame({"id": ids[right], "mark": mark[right], "n": links.sum(axis=0), "root": b})])
         return out[out.n > 0]
 
-    found = blocks.groupBy(*key, "i", "j").applyInPandas(compare, "id long, n long, root long").checkpoint()
-    links = found.groupBy("id").agg(F.sum("n").alias("n_links"))
+    found = blocks.groupBy(*key, "i", "j").applyInPandas(compare, "id long, mark long, n long, root long").checkpoint()
+    # Equal rows each report the same links, so their sum counts every link once for each of them.
+    row = ["id", "mark"]
+    copies = good.groupBy(*row).agg(F.count("*").alias("copies")).where("copies > 1")
+    links = found.groupBy(*row).agg(F.sum("n").alias("n_links")).join(copies, row, "left")
+    links = links.select(*row, F.expr("n_links div coalesce(copies, 1)").alias("n_links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     component = F.coalesce("component", "id")
-    return rows.select("id").join(links, "id", "left").join(groups, "id", "left").select(
+    return rows.select(*row).join(links, row, "left").join(groups, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"),
     )

@@ -233,6 +233,30 @@ def test_vectors_link_within_their_label(spark):
     assert all(got[i].component_id == got[j].component_id for i, j in zip(*np.nonzero(links)))
 
 
+def test_links_across_many_cells_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CELL", 20)
+    monkeypatch.setattr(vector_dedup, "BLOCK", 7)
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.normal(size=(60, 8)), 4, axis=0) + 0.05 * rng.normal(size=(240, 8))
+    # Some rows share an id, with equal and with different vectors.
+    ids = list(range(240)) + [3, 3, 4]
+    vectors = np.concatenate((vectors, vectors[[3, 3, 200]]))
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in zip(ids, vectors)], "vec_id long, embedding array<double>, label int")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98) & (np.array(ids)[:, None] != np.array(ids))
+    got = vector_dedup.near_duplicates(table).collect()
+    assert links.any()
+    assert sorted((r.vec_id, r.n_links) for r in got) == sorted(zip(ids, links.sum(axis=1).tolist()))
+
+
+def test_toxic_documents_are_found(spark, sf_mid):
+    # One in eight documents is toxic, so scores that never say so would pass on accuracy alone.
+    labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
+    rows = toxicity.toxicity(spark.read.parquet(f"{sf_mid}/documents.parquet"), labels).join(labels, "doc_id").where("toxic = 1").collect()
+    assert np.mean([r.predicted for r in rows]) >= 0.7
+    assert np.mean([r.predicted for r in rows if r.held_out]) >= 0.5
+
+
 @pytest.mark.parametrize(("score", "label"), [(subword_classifier.classify, "quality"), (toxicity.toxicity, "toxic")])
 def test_held_out_accuracy(spark, sf_mid, score, label):
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
