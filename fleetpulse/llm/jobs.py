@@ -26,6 +26,9 @@ from .vector_dedup import near_duplicates
 #: Session setting that holds the secret key of pseudonyms. Without it a key is drawn for one run,
 #: so that nobody can recompute them, but no other run agrees with them either.
 PSEUDONYM_KEY = "spark.fleetpulse.pseudonymKey"
+#: Session setting that names a shared folder for what secret scans have found, so that the next
+#: run scans only new texts. Without it every run scans all.
+SECRET_LEDGER = "spark.fleetpulse.secretLedger"
 
 
 def vector_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +48,7 @@ def pseudonym_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts and places."""
-    return secret_report(read_table(prepare(spark), folder, "documents"))
+    return secret_report(read_table(prepare(spark), folder, "documents"), ledger=spark.conf.get(SECRET_LEDGER, None))
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:

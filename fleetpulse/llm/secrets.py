@@ -8,14 +8,13 @@ copies share the text; findings then reach all of them through the address.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
 
-RULES_VERSION = "1"
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -48,6 +47,12 @@ MORE_RULES = [
 ]
 RULES = BASE_RULES + MORE_RULES
 
+
+def rules_version(rules: list[Rule]) -> str:
+    """Name of a set of rules that changes with any of them."""
+    return sha256(repr(rules).encode()).hexdigest()[:16]
+
+
 _SPANS = "array<struct<start:long,rank:int,stop:long>>"
 
 
@@ -96,16 +101,16 @@ def find_secrets(
     text_col: str = "text",
     ledger: str | None = None,
     rules: list[Rule] = RULES,
-    version: str = RULES_VERSION,
 ) -> DataFrame:
     """``(id, spans)`` for every row: ``(start, rank, stop)`` by start, ``rank`` being the rule's place.
 
-    ``ledger`` is a folder kept between runs, by default a new one. Null texts count as
+    ``ledger`` is a folder kept between runs, by default a new one; texts that it holds under
+    the same rules are not scanned again. Null texts count as
     empty; repeated rows each get their findings; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.withColumn("blob", F.unhex(F.sha2("text", 256)))
-    found = scan_new(rows.select("blob", "text"), ledger or scratch_path(docs.sparkSession, "secrets"), rules, version)
+    found = scan_new(rows.select("blob", "text"), ledger or scratch_path(docs.sparkSession, "secrets"), rules, rules_version(rules))
     found = found.where(F.size("spans") > 0)
     return rows.select("id", "blob").join(found, "blob", "left").select(
         F.col("id").alias(id_col), F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
@@ -118,13 +123,13 @@ def span_text(spans: Column, rules: list[Rule] = RULES) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s.rank), s.start, s.stop)), ",")
 
 
-def secret_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def secret_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ledger: str | None = None) -> DataFrame:
     """Findings of each document: counts of the base kinds, a digest of their places, and all spans."""
     base = F.filter("spans", lambda s: s.rank < len(BASE_RULES))
 
     def count(rank: int) -> Column:
         return F.size(F.filter("spans", lambda s: s.rank == rank)).cast("long").alias(f"n_{BASE_RULES[rank].kind}")
 
-    return find_secrets(docs, id_col, text_col).select(
+    return find_secrets(docs, id_col, text_col, ledger).select(
         id_col, *map(count, range(len(BASE_RULES))), F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans")
     )
