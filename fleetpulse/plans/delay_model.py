@@ -13,6 +13,8 @@ its pings' features predict.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -25,6 +27,7 @@ from ..operators.filters import require_not_null
 from . import layers
 
 HOLDOUT_BUCKETS = 5  # one bucket in five is held out
+TASK_BYTES = 128 << 20  # training data that one task holds at most, about
 LATE_MARGIN = 1.0  # flag a tracker whose learned log delay exceeds the fleet's by more than this (about e-fold)
 PRIOR_PINGS = 20  # smoothing weight of the fleet mean in the per-tracker and per-collector encodings
 
@@ -62,6 +65,19 @@ def delay_pipeline() -> Pipeline:
     return Pipeline(stages=[*indexers, onehot, assembler, gbt])
 
 
+def spread_training(train: DataFrame, rows: int, values: int) -> DataFrame:
+    """Deal training rows to as many tasks as their size asks for when trees are grown.
+
+    Each tree level reads every row in the form that the trees keep: a number for each feature,
+    so also for each of the ``values`` of the one-hot columns, in up to three cached
+    copies. That is many times what the rows take in a file or shuffle, by which Spark
+    would cut them.
+    """
+    tasks = math.ceil(rows * (12 * values + 500) / TASK_BYTES)
+    tasks = max(tasks, train.sparkSession.sparkContext.defaultParallelism)
+    return train.repartition(tasks, "id_veiculo", "timestamp_gps")
+
+
 def _encode(train: DataFrame, key: str, name: str, mean: float) -> DataFrame:
     """Smoothed mean label per ``key`` on the training rows, as an offset from the fleet mean."""
     return train.groupBy(key).agg(
@@ -78,7 +94,8 @@ def fit_and_flag(features: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     training rows only, so no held-out label leaks into the features.
     """
     train0 = features.filter(~F.col("held_out"))
-    mean_label = train0.agg(F.avg("label")).first()[0]
+    values = [F.approx_count_distinct(c) for c in ("line", "collector", "band")]
+    mean_label, rows, *values = train0.agg(F.avg("label"), F.count(F.lit(1)), *values).first()
     trackers = _encode(train0, "id_veiculo", "tracker_effect", mean_label)
     collectors = _encode(train0, "collector", "collector_effect", mean_label)
 
@@ -86,7 +103,7 @@ def fit_and_flag(features: DataFrame) -> tuple[DataFrame, dict[str, float]]:
         out = df.join(trackers, "id_veiculo", "left").join(collectors, "collector", "left")
         return out.fillna(0.0, subset=["tracker_effect", "collector_effect"])
 
-    train = with_effects(train0)
+    train = spread_training(with_effects(train0), rows, sum(values))
     test = with_effects(features.filter(F.col("held_out")))
     model = delay_pipeline().fit(train)
     scored = model.transform(test)
