@@ -33,27 +33,28 @@ def setting(spark: SparkSession, name: str, value: str, default: str) -> Iterato
         spark.conf.set(name, before)
 
 
+def _all_under_roots(edges: DataFrame) -> bool:
+    """Whether every ``a`` of the distinct edges has one ``b``, which is no ``a`` itself."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("up")), F.struct(F.col("b").alias("id"), F.lit(0).alias("up")))))
+    return ends.groupBy("col.id").agg(F.sum("col.up").alias("ups"), F.count("*").alias("n")).where("ups > 0 and n > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every end of an edge ``(a, b)``; the component is its smallest id.
 
     Each round hangs all neighbours of a vertex under the smallest of them, first those
-    above it, then those below, until nothing moves: a few rounds even for long chains.
+    above it, then those below, until all hang under a root: a few rounds even for long chains.
     Minima are taken by partial aggregation, so a vertex with many edges is no hot spot.
     """
     checkpoint_root(edges.sparkSession)
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
-    before = None
-    while True:
+    while not _all_under_roots(edges):
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a > b").distinct()
         least = edges.groupBy("a").agg(F.min("b").alias("low"))
         below = edges.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))))
         edges = below.select("col.*").where("a > b").distinct().checkpoint()
-        now = tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-        if now == before:
-            break
-        before = now
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionAll(roots)
 

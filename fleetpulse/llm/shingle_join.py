@@ -136,6 +136,8 @@ def verify(pairs: DataFrame, signed: DataFrame, rows: DataFrame) -> DataFrame:
     pairs = pairs.distinct().join(x, "a").join(y, "b")
     pairs.mapInPandas(bounded, f"a {kind}, b {kind}").write.parquet(path)
     pairs = spark.read.parquet(path)
+    if pairs.isEmpty():
+        return pairs
 
     # One bit for each text that is needed: at most a megabyte, and a superset if the corpus is huge.
     # The bitmap functions number bits from 1.
@@ -219,7 +221,10 @@ def _missing_pairs(shared: DataFrame, found: DataFrame, signed: DataFrame) -> Da
     held_by = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"held{i}") for i in (1, 2)]
     split = open_.groupBy("shingle").agg(*span, *held_by).where("texts > 2 and x < y")
     split = split.groupBy("texts", "held1", "held2").agg(F.min("shingle").alias("shingle")).select("shingle")
-    open_ = open_.join(split, "shingle")
+    # Read several times below. Stored, it also keeps the plan small, which the driver would hold in full.
+    path = scratch_path(signed.sparkSession, "open")
+    open_.join(split, "shingle").write.parquet(path)
+    open_ = signed.sparkSession.read.parquet(path)
     # The smallest of a text's shingles tell, where they agree, that a pair is reported already.
     marks = F.concat(F.sort_array(F.collect_set("shingle")), F.array_repeat(F.lit(2**63 - 1), MARKS))
     marks = open_.groupBy("id").agg(F.slice(marks, 1, MARKS).alias("marks"))
@@ -302,8 +307,10 @@ def _similar_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     pairs = pairs.select(F.greatest("hub.id", "id").alias("a"), F.least("hub.id", "id").alias("b"))
     links = verify(pairs, single, rows)
     found = connected_components(links)
-    links = links.unionAll(verify(_missing_pairs(shared, found, single), single, rows))
-    found = connected_components(links)
+    missing = verify(_missing_pairs(shared, found, single), single, rows)
+    if not missing.isEmpty():
+        # A text's link to its component stands for all its links so far.
+        found = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(missing))
 
     groups = first.join(found, "id", "left").select("key", "n", F.coalesce("component", "id").alias("component"))
     return signed.select("id", "n", "key").join(groups, ["key", "n"], "left").select(
@@ -330,12 +337,15 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     same = rows.where(F.col(id_col).isNotNull() | F.col(text_col).rlike(r"[^\x20\x09-\x0D]")).groupBy(row_key)
     same.agg(F.count("*").alias("n")).where("n > 1").select(row_key).write.parquet(path)
     repeated = spark.read.parquet(path)
-    # Only texts of repeated rows are moved.
-    single = rows.join(repeated, row_key, "left_semi").dropDuplicates([row_key]).select(*rows.columns)
-    rows = rows.join(repeated, row_key, "left_anti").select(*rows.columns).unionAll(single)
+    if not repeated.isEmpty():
+        # Only texts of repeated rows are moved.
+        single = rows.join(repeated, row_key, "left_semi").dropDuplicates([row_key]).select(*rows.columns)
+        rows = rows.join(repeated, row_key, "left_anti").select(*rows.columns).unionAll(single)
 
     groups = similar_texts(rows, row_key, text_col).where("n_shingles > 0").select(row_key, "component_id")
-    members = groups.join(rows.select(row_key, F.col(id_col).alias("id")), row_key)
+    path = scratch_path(spark, "members")
+    groups.join(rows.select(row_key, F.col(id_col).alias("id")), row_key).write.parquet(path)
+    members = spark.read.parquet(path)
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", row_key)).alias("first"))
     gone = members.select(row_key).join(first.select(f"first.{row_key}"), row_key, "left_anti")
     return rows.join(gone, row_key, "left_anti").select(*docs.columns)

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from fleetpulse.llm import jobs, pseudonyms, shingle_join
+from fleetpulse.llm.graph import connected_components
 
 
 def _copies(groups: int, size: int) -> list[str]:
@@ -52,6 +53,30 @@ def test_each_pair_is_searched_about_once(spark, monkeypatch, block):
     assert pairs and rows <= 2 * pairs
 
 
+def test_search_for_missing_pairs_has_a_small_plan(spark, monkeypatch):
+    shuffles, search = [], shingle_join._missing_pairs
+
+    def explained(*args):
+        found = search(*args)
+        shuffles.append(found._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        return found
+
+    monkeypatch.setattr(shingle_join, "_missing_pairs", explained)
+    texts = spark.createDataFrame(list(enumerate(_copies(2, 6))), "doc_id long, text string")
+    assert shingle_join.similar_texts(texts).count() == 12
+    assert 0 < shuffles[0] <= 12
+
+
+@pytest.mark.parametrize("edges", [[(1, 2), (2, 3), (3, 4), (4, 5), (9, 8)], [(5, 1), (5, 2), (7, 2), (7, 6)], [(3, 1), (2, 1)], []])
+def test_components_of_chains_and_stars(spark, edges):
+    root = {v: v for e in edges for v in e}
+    for _ in root:
+        for a, b in edges:
+            root[a] = root[b] = min(root[a], root[b])
+    got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == sorted(root.items())
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     text = " ".join(f"w{i}" for i in range(40))
     rows = [(5, text, 1), (3, text, 2), (3, text, 2), (None, text + " more", 3), (7, "quite another text with some words", 4), (8, None, 5)]
