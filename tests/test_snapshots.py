@@ -59,3 +59,17 @@ def test_both_shapes_explode_in_order_and_map(spark):
     assert first.ignicao is None  # a JSON boolean is not a number
     assert first.timestamp_gps == dt.datetime(2026, 5, 6, 17, 11, 1, 250000)
     assert recs[1].id_veiculo == "A2" and recs[1].timestamp_gps is None and recs[1].latitude is None
+
+
+def test_map_fields_tells_other_json_kinds_from_texts_and_numbers(spark):
+    # Made-up records: booleans, objects and lists where a text or number belongs, and texts that look like them.
+    odd = ["true", "false", '{"a": 1}', "[1]", '"true"', '"[1]"', '"two"', "null", "1", "0", '"1"', "2.5"]
+    body = "[" + ",".join(f'{{"codigo": {x}, "velocidade": {x}, "ignicao": {x}}}' for x in odd) + "]"
+    polls = spark.createDataFrame([("f", 1, None, None, body)], "feed_id string, poll_id long, captured_at timestamp, error string, body string")
+    mapped = snapshots.map_fields(snapshots.explode_snapshot(polls))
+    rows = mapped.orderBy("pos").collect()
+    assert [r.id_veiculo for r in rows] == [None] * 4 + ["true", "[1]", "two", None, "1", "0", "1", "2.5"]
+    assert [r.velocidade for r in rows] == [None] * 8 + [1.0, 0.0, 1.0, 2.5]
+    assert [r.ignicao for r in rows] == [None] * 8 + [1, 0, 1, 2]
+    # Finding out a value's kind is slow: only the five texts may need it.
+    assert mapped._jdf.queryExecution().analyzed().toString().count("schema_of_variant") <= 5
