@@ -12,10 +12,11 @@ import math
 
 import duckdb
 import pandas as pd
+from pyspark.sql import functions as F
 
 from fleetpulse import preset
 from fleetpulse.operators.batching import run_buffer
-from fleetpulse.plans import feed_jobs, layers
+from fleetpulse.plans import collector, feed_jobs, layers
 
 
 def _statuses(con) -> pd.DataFrame:
@@ -85,3 +86,19 @@ def test_feed_to_metrics_matches_independent_formulation(spark, sf_mid):
     got = feed_jobs.feed_to_metrics_job(spark, sf_mid).collect()
     assert len(got) > 0
     assert _norm(got) == _norm(expected)
+
+
+def test_polls_of_a_batch_are_brought_together_once(spark):
+    # Made-up records: a copy within a poll, a newer copy in the next one, a repeated delivery, a poll without a batch.
+    start, later = dt.datetime(2026, 5, 4, 8), dt.datetime(2026, 5, 4, 8, 1)
+    rows = [("f", 1, start, 0, "B1", start, 1.0), ("f", 1, start, 1, "B1", start, 2.0), ("f", 1, start, 2, "B2", start, 3.0),
+            ("f", 2, later, 0, "B1", start, 4.0), ("f", 2, later, 1, "B1", start, 5.0), ("f", 3, later, 0, "B3", start, 6.0)]
+    schema = "feed_id string, poll_id long, captured_at timestamp, pos long, id_veiculo string, timestamp_gps timestamp, velocidade double"
+    records = spark.createDataFrame(rows + rows[3:5], schema)
+    statuses = spark.createDataFrame(
+        [(1, "batched", start), (2, "batched", start), (3, "pending", None)], "poll_id long, status string, batch_start timestamp"
+    )
+    landed = collector.landed_records(None, F.broadcast(statuses), records)
+    assert sorted((r.poll_id, r.pos, r.velocidade) for r in landed.collect()) == [(1, 2, 3.0), (2, 0, 4.0)]
+    plan = landed.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
